@@ -173,7 +173,8 @@ def decode_events(events: DataFrame, content: str = "content") -> DataFrame:
     input alike.
     """
     parts = F.split(F.col(content), ":", 2)
-    kind, rest = parts.getItem(0), parts.getItem(1)
+    # get() yields null past the end of an array instead of failing
+    kind, rest = F.get(parts, 0), F.get(parts, 1)
     keep = [c for c in events.columns if c != content]
     return (
         events.where(F.col(content).contains(":"))
@@ -182,8 +183,8 @@ def decode_events(events: DataFrame, content: str = "content") -> DataFrame:
         .select(
             *keep,
             "kind",
-            F.when(F.col("kind") == "prompt", F.split("_rest", ":", 2).getItem(0)).alias("subtype"),
-            F.when(F.col("kind") == "prompt", F.split("_rest", ":", 2).getItem(1))
+            F.when(F.col("kind") == "prompt", F.get(F.split("_rest", ":", 2), 0)).alias("subtype"),
+            F.when(F.col("kind") == "prompt", F.get(F.split("_rest", ":", 2), 1))
             .otherwise(F.col("_rest"))
             .alias("payload"),
         )

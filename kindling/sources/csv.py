@@ -18,13 +18,20 @@ CSV_OPTIONS = {
 }
 
 
+# Read-side marker for null: never found in text, so only an unquoted empty
+# field becomes null while a quoted empty field ("") stays an empty string.
+NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV files under ``path`` with a header row and the given schema.
 
     Every column of the file is read as declared; the header only names them.
+    An empty unquoted field is null, a quoted empty field an empty string.
     Partition folders (``key=value``) below ``path`` add their key as a column.
     """
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", NULL_MARKER)
+    return reader.schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists") -> None:
