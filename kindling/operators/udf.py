@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kindling.session import ship_package
+
 # Arrow types of the simple Spark types that keys, values and items may take.
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -36,18 +38,21 @@ ARROW_TYPES = {
 
 def map_values(df: DataFrame, col: str, fn: Callable[[Any], Any], return_type: str, out: str | None = None) -> DataFrame:
     """Replace (or add as ``out``) ``col`` by ``fn`` applied to every value."""
+    ship_package(df.sparkSession)
     apply = F.udf(fn, return_type, useArrow=True)
     return df.withColumn(out or col, apply(F.col(col)))
 
 
 def filter_values(df: DataFrame, col: str, predicate: Callable[[Any], bool]) -> DataFrame:
     """Keep the rows whose ``col`` satisfies ``predicate``."""
+    ship_package(df.sparkSession)
     test = F.udf(lambda v: bool(predicate(v)), "boolean", useArrow=True)
     return df.where(test(F.col(col)))
 
 
 def flat_map(df: DataFrame, col: str, fn: Callable[[Any], Any], out_type: str, out: str = "value") -> DataFrame:
     """One output row per item that ``fn`` returns for each value of ``col``."""
+    ship_package(df.sparkSession)
     schema = f"{out} {out_type}"
     arrow_schema = pa.schema([(out, ARROW_TYPES[out_type])])
 
@@ -73,6 +78,7 @@ def reduce_by_key(
     Output ``key, value, count``: the folded value and the number of kept rows
     per key.
     """
+    ship_package(df.sparkSession)
     schema = f"key {key_type}, value {value_type}, count long"
     arrow_schema = pa.schema(
         [("key", ARROW_TYPES[key_type]), ("value", ARROW_TYPES[value_type]), ("count", pa.int64())]

@@ -39,3 +39,40 @@ def run_folder(spark: SparkSession, job: str) -> str:
     Every run gets its own folder, so nothing earlier is overwritten or removed.
     """
     return f"{shared_dir(spark)}/kindling-runs/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the running application.
+
+    Jobs that run Python functions on executors (grouped-map state, Arrow
+    batches) need ``kindling`` there.  Where it is not installed on the
+    workers, a zip of the package is written once per application to the
+    shared folder and added with ``addPyFile``.  Shared folders that are not a
+    local or mounted file system are left alone: there the package is
+    expected to be installed on every node.
+    """
+    import os
+    import zipfile
+
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    folder = run_folder(spark, "package")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    if "://" in local:
+        _SHIPPED.add(context.applicationId)
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "kindling.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+        for base, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(base, name)
+                    zipped.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)

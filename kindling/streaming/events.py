@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kindling.operators.text import decode_events, extract_code
+from kindling.session import ship_package
 from kindling.streaming.sinks import latest_versions, read_batches, run_available, write_batch
 from kindling.streaming.sources import table_files
 
@@ -113,6 +114,7 @@ def code_assembly(
     touched (code extraction runs as Spark expressions on the batch), and the
     newest version of a request is its current code.
     """
+    ship_package(spark)
     chunks = (
         decode_events(table_files(spark, watch, EVENT_SCHEMA, max_files))
         .where(F.col("kind") == "code")
