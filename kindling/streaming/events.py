@@ -38,7 +38,8 @@ def decoded_stream(spark: SparkSession, watch: str, max_files: int | None = None
 
 
 def ingest_events(
-    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Append decoded, de-duplicated events to a Parquet table with saved progress.
 
@@ -46,7 +47,9 @@ def ingest_events(
     neither loses nor repeats an event.
     """
     stream = decoded_stream(spark, watch, max_files)
-    run_available(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(
+        stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, partitions
+    )
     return spark.read.schema(
         "request_id long, seq long, session_id long, emitted_at timestamp, kind string, subtype string, payload string"
     ).parquet(sink)
@@ -59,6 +62,7 @@ def kind_window_counts(
     checkpoint: str,
     length: str = "5 minutes",
     max_files: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Events per kind in epoch-aligned emission-time windows, kept up to date.
 
@@ -70,7 +74,7 @@ def kind_window_counts(
         F.count(F.lit(1)).alias("n_events")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kind", "n_events")
     run_available(
-        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, sink, i)), checkpoint
+        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, sink, i)), checkpoint, partitions
     )
     batches = read_batches(spark, sink, "window_start timestamp, window_end timestamp, kind string, n_events long")
     return latest_versions(batches, ["window_start", "kind"], ["window_end", "n_events"]).select(
@@ -106,7 +110,8 @@ def _merge_chunks(
 
 
 def code_assembly(
-    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Keep each request's extracted code current while its chunks stream in.
 
@@ -130,6 +135,6 @@ def code_assembly(
             batch.select("request_id", code["has_block"].alias("has_block"), code["code"].alias("code")), sink, batch_id
         )
 
-    run_available(answers.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    run_available(answers.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, partitions)
     batches = read_batches(spark, sink, "request_id long, has_block boolean, code string")
     return latest_versions(batches, ["request_id"], ["has_block", "code"])

@@ -21,18 +21,23 @@ from kindling.streaming.sources import line_files, table_files
 LINE_SCHEMA = "line_id long, arrival_file string, arrived_at timestamp, event_time timestamp, value string"
 
 
-def file_lines(spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+def file_lines(
+    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
     """Append the lines of files landing below ``watch`` to a Parquet sink; return the sink's content.
 
     ``arrival_file`` is the file's path relative to ``watch``.  Lines are kept
     verbatim, empty ones included.
     """
     lines = line_files(spark, watch, max_files).select(F.col("file").alias("arrival_file"), "value")
-    run_available(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    run_available(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, partitions)
     return spark.read.schema("arrival_file string, value string").parquet(sink)
 
 
-def batch_counts(spark: SparkSession, watch: str, sink: str, checkpoint: str) -> DataFrame:
+def batch_counts(
+    spark: SparkSession, watch: str, sink: str, checkpoint: str, partitions: int | None = None
+) -> DataFrame:
     """Word counts within each landed file, one micro-batch per file.
 
     Counts restart every batch.  Each batch's result is written to its own
@@ -44,12 +49,13 @@ def batch_counts(spark: SparkSession, watch: str, sink: str, checkpoint: str) ->
         counts = tokenize(batch, "value", "word").groupBy("arrival_file", "word").agg(F.count(F.lit(1)).alias("count"))
         write_batch(counts, sink, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(count_batch), checkpoint)
+    run_available(lines.writeStream.foreachBatch(count_batch), checkpoint, partitions)
     return read_batches(spark, sink, "arrival_file string, word string, count long").drop("batch_id")
 
 
 def _upsert_stream(
-    spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str, keys: list[str], schema: str
+    spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str, keys: list[str], schema: str,
+    partitions: int | None,
 ) -> DataFrame:
     """Run a stateful aggregate in update mode; each batch writes the keys it changed.
 
@@ -59,18 +65,20 @@ def _upsert_stream(
     run_available(
         counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)),
         checkpoint,
+        partitions,
     )
     values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
     return latest_versions(read_batches(spark, sink, schema), keys, values)
 
 
 def running_counts(
-    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Running totals of words over every line streamed so far."""
     lines = table_files(spark, watch, LINE_SCHEMA, max_files).select("value")
     counts = tokenize(lines, "value", "word").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _upsert_stream(spark, counts, sink, checkpoint, ["word"], "word string, count long")
+    return _upsert_stream(spark, counts, sink, checkpoint, ["word"], "word string, count long", partitions)
 
 
 def sliding_counts(
@@ -81,6 +89,7 @@ def sliding_counts(
     length: str = "30 seconds",
     slide: str = "10 seconds",
     max_files: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Word counts in epoch-aligned ``[start, end)`` windows of ``length`` every ``slide``.
 
@@ -96,6 +105,7 @@ def sliding_counts(
     return _upsert_stream(
         spark, counts, sink, checkpoint, ["window_start", "word"],
         "window_start timestamp, word string, window_end timestamp, count long",
+        partitions,
     ).select("window_start", "window_end", "word", "count")
 
 
@@ -122,6 +132,7 @@ def windowed_counts(
     length: str = "5 minutes",
     delay: str = "10 minutes",
     stop_after_batches: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Append closed windows of a watermarked count to a Parquet sink; one micro-batch per file.
 
@@ -139,7 +150,7 @@ def windowed_counts(
     if stop_after_batches:
         spark.conf.set(key, "false")
     try:
-        run_available(writer, checkpoint)
+        run_available(writer, checkpoint, partitions)
     finally:
         spark.conf.set(key, previous)
     return spark.read.schema("window_start timestamp, window_end timestamp, count long").parquet(sink)
@@ -152,6 +163,7 @@ def late_rows(
     checkpoint: str,
     length: str = "5 minutes",
     delay: str = "10 minutes",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows that ``windowed_counts`` drops as too late, written to a side table.
 
@@ -159,24 +171,28 @@ def late_rows(
     watermark is the latest event time seen minus ``delay``, and Spark judges
     the rows of batch ``b`` against the watermark in force during batch
     ``b - 1``, i.e. computed from batches up to ``b - 2``.  Each batch records
-    its latest event time in a small log next to the side table and reads the
-    log to find that threshold.
+    the latest event time seen so far in a one-row log entry next to the side
+    table, so batch ``b`` reads just the entries of ``b - 1`` and ``b - 2``.
     """
     lines = table_files(spark, watch, LINE_SCHEMA, max_files=1).where(F.col("event_time").isNotNull())
     log = f"{side}_event_time_log"
-    delay_us = F.expr(f"INTERVAL {delay}")
+    empty_log = spark.createDataFrame([], "max_event_time timestamp")
+
+    def entry(batch_id: int) -> DataFrame:
+        if batch_id < 0:
+            return empty_log
+        return spark.read.schema("max_event_time timestamp").parquet(f"{log}/batch_id={batch_id}")
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, log, "max_event_time timestamp")
-        threshold = seen.where(F.col("batch_id") <= batch_id - 2).agg(F.max("max_event_time") - delay_us).scalar()
         windowed = batch.select(
             "line_id", "arrival_file", "event_time", F.window("event_time", length)["end"].alias("window_end")
         )
-        dropped = windowed.where(F.col("window_end") <= threshold)
-        write_batch(dropped, side, batch_id)
-        write_batch(batch.agg(F.max("event_time").alias("max_event_time")), log, batch_id)
+        threshold = entry(batch_id - 2).agg(F.max("max_event_time") - F.expr(f"INTERVAL {delay}")).scalar()
+        write_batch(windowed.where(F.col("window_end") <= threshold), side, batch_id)
+        seen = batch.select(F.col("event_time").alias("max_event_time")).unionByName(entry(batch_id - 1))
+        write_batch(seen.agg(F.max("max_event_time").alias("max_event_time")), log, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(split_batch), checkpoint)
+    run_available(lines.writeStream.foreachBatch(split_batch), checkpoint, partitions)
     return read_batches(
         spark, side, "line_id long, arrival_file string, event_time timestamp, window_end timestamp"
     ).drop("batch_id")

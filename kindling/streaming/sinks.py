@@ -12,12 +12,28 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 DEFAULT_TIMEOUT = 1800
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout: int = DEFAULT_TIMEOUT) -> StreamingQuery:
+def run_available(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    partitions: int | None = None,
+    timeout: int = DEFAULT_TIMEOUT,
+) -> StreamingQuery:
     """Start ``writer`` with the ``availableNow`` trigger, wait until it drained, and stop.
 
     Progress goes to ``checkpoint``; running again on the same folder resumes.
+    ``partitions`` sets the shuffle (and state) partitions of a new stream:
+    size it for the state and per-batch volume, not for the whole input.  The
+    checkpoint keeps the first run's value for every later run.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark = writer._spark
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if partitions:
+        spark.conf.set(key, str(partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     try:
         finished = query.awaitTermination(timeout)
         if not finished:
