@@ -90,17 +90,25 @@ def ordered_concat(
     value: str,
     separator: str = "",
     alias: str = "text",
+    distinct: bool = False,
 ) -> DataFrame:
     """Concatenate ``value`` per group of ``keys`` in ascending ``order``.
 
-    Null values are skipped.  The group is gathered into one row, so ``keys``
+    Null values are skipped.  With ``distinct``, repeated ``(order, value)``
+    pairs count once, so delivered-twice rows need no separate
+    de-duplicating shuffle.  The group is gathered into one row, so ``keys``
     must identify a bounded unit (one request, one catalog), never the whole
     table.  Partial aggregation collects on the map side before the shuffle.
+    ``n_parts`` is the number of parts joined.
     """
-    ordered = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.array_join(F.transform(ordered, lambda x: x["_v"]), separator).alias(alias),
-        F.count(F.lit(1)).alias("n_parts"),
+    parts = F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
+    if distinct:
+        parts = F.array_distinct(parts)
+    grouped = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.array_sort(parts).alias("_parts"))
+    return grouped.select(
+        *keys,
+        F.array_join(F.transform("_parts", lambda x: x["_v"]), separator).alias(alias),
+        F.size("_parts").cast("long").alias("n_parts"),
     )
 
 

@@ -22,19 +22,33 @@ from kindling.sources.tables import read_table
 EVENT_COLUMNS = ["request_id", "seq", "session_id", "emitted_at", "kind", "subtype", "payload"]
 
 
+def decoded_copies(events: DataFrame) -> DataFrame:
+    """Decoded events of the known kinds, copies of an event still included.
+
+    Jobs that take a maximum, a minimum or a distinct set per request are not
+    changed by copies, so they read this and skip a de-duplicating shuffle.
+    """
+    return decode_events(events).select(*EVENT_COLUMNS)
+
+
 def decoded(events: DataFrame) -> DataFrame:
     """Decoded events, each ``(request_id, seq)`` once.
 
-    Copies are identical rows, so unknown kinds are filtered out before the
-    de-duplicating shuffle, which then moves only the events that are kept.
+    Copies are identical rows, so unknown kinds are filtered out first and the
+    remaining rows are made distinct with a hash aggregation (partial on the
+    map side), which moves only the events that are kept.
     """
-    return decode_events(events).dropDuplicates(["request_id", "seq"]).select(*EVENT_COLUMNS)
+    return decoded_copies(events).distinct()
 
 
 def load_events(spark: SparkSession, root: str) -> DataFrame:
     return decoded(read_table(spark, root, "workflow_events"))
 
 
+def load_event_copies(spark: SparkSession, root: str) -> DataFrame:
+    return decoded_copies(read_table(spark, root, "workflow_events"))
+
+
 def event_decode(spark: SparkSession, root: str) -> DataFrame:
     """Write the decoded event log: kind, subtype and payload per distinct event."""
     path = f"{run_folder(spark, 'events')}/decoded"
@@ -42,16 +56,20 @@ def event_decode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def responses(events: DataFrame) -> DataFrame:
-    """Per request with code events: the answer rebuilt from its chunks in ``seq`` order."""
-    chunks = events.where(F.col("kind") == "code")
-    return ordered_concat(chunks, ["request_id"], ["seq"], "payload", "", alias="response").select(
+    """Per request with code events: the answer rebuilt from its chunks in ``seq`` order.
+
+    ``events`` may hold copies of an event: a chunk delivered twice is used
+    once, inside the same aggregation that gathers the request's chunks.
+    """
+    chunks = events.where(F.col("kind") == "code").select("request_id", "seq", "payload")
+    return ordered_concat(chunks, ["request_id"], ["seq"], "payload", "", alias="response", distinct=True).select(
         "request_id", F.col("n_parts").alias("n_chunks"), "response"
     )
 
 
 def code_reassembly(spark: SparkSession, root: str) -> DataFrame:
     """Each request's full streamed answer, its code chunks joined in sequence order."""
-    return responses(load_events(spark, root))
+    return responses(load_event_copies(spark, root))
 
 
 def extracted_code(events: DataFrame) -> DataFrame:
@@ -61,7 +79,7 @@ def extracted_code(events: DataFrame) -> DataFrame:
 
 
 def load_code(spark: SparkSession, root: str) -> DataFrame:
-    return extracted_code(load_events(spark, root))
+    return extracted_code(load_event_copies(spark, root))
 
 
 def code_extraction(spark: SparkSession, root: str) -> DataFrame:
@@ -72,11 +90,11 @@ def code_extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def generation_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per request with code: seconds from its first decoded event to its last code chunk."""
-    events = load_events(spark, root)
+    events = load_event_copies(spark, root)
     per_request = events.groupBy("request_id").agg(
         F.min("emitted_at").alias("first_at"),
         F.max(F.when(F.col("kind") == "code", F.col("emitted_at"))).alias("last_code_at"),
-        F.count(F.lit(1)).alias("n_events"),
+        F.countDistinct("seq").alias("n_events"),
     )
     seconds = (F.unix_micros("last_code_at") - F.unix_micros("first_at")) / F.lit(1_000_000.0)
     return per_request.where(F.col("last_code_at").isNotNull()).select(
@@ -86,7 +104,7 @@ def generation_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def prompt_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Per request: code points of its latest selection prompt and latest generation prompt."""
-    prompts = load_events(spark, root).where(F.col("kind") == "prompt")
+    prompts = load_event_copies(spark, root).where(F.col("kind") == "prompt")
 
     def latest(subtype: str):
         # max ignores the nulls of other subtypes; the struct is ordered by seq first
@@ -101,15 +119,16 @@ def prompt_sizes(spark: SparkSession, root: str) -> DataFrame:
 def session_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per session and UTC hour: distinct events and distinct requests, all kinds included.
 
-    Copies are removed by a map-side partial aggregation on
-    ``(session, hour, request, seq)`` before the shuffle; a dominant session is
-    spread over many such keys, so no task holds all of its rows.
+    Copies are removed by counting distinct ``seq`` per request (partial
+    aggregation on the map side); the per-request counts are then summed per
+    session and hour.  A dominant session is spread over its many requests in
+    the first step and pre-aggregated map-side in the second, so no task holds
+    all of its rows.
     """
     events = read_table(spark, root, "workflow_events").select(
         "session_id", utc_hour("emitted_at").alias("hour"), "request_id", "seq"
     )
-    distinct_events = events.distinct()
-    per_request = distinct_events.groupBy("session_id", "hour", "request_id").agg(F.count(F.lit(1)).alias("n"))
+    per_request = events.groupBy("session_id", "hour", "request_id").agg(F.countDistinct("seq").alias("n"))
     return per_request.groupBy("session_id", "hour").agg(
         F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_requests")
     )
@@ -133,7 +152,7 @@ def selection_log_agreement(spark: SparkSession, root: str) -> DataFrame:
     replies = read_table(spark, root, "selector_replies").select("request_id").distinct()
     chosen = load_selections(spark, root).join(replies, "request_id", "left_semi")
     logged = (
-        load_events(spark, root)
+        load_event_copies(spark, root)
         .where(F.col("kind") == "selection")
         .groupBy("request_id")
         .agg(F.max(F.struct("seq", "payload"))["payload"].alias("payload"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kindling.plans.catalog import load_catalog
-from kindling.plans.events import extracted_code, load_events
+from kindling.plans.events import extracted_code, load_event_copies
 from kindling.plans.requests import contexts, final_selections, first_submissions
 from kindling.session import run_folder
 from kindling.sources.parquet import write_parquet
@@ -19,7 +19,7 @@ def outcomes(requests: DataFrame, replies: DataFrame, events: DataFrame, entries
     partitioning.  Requests without code events keep null code columns.
     """
     first = first_submissions(requests).select("request_id", "session_id", "catalog", "mode")
-    chosen = final_selections(requests, replies)
+    chosen = final_selections(first, replies)
     bundled = contexts(first, chosen, entries).select("request_id", "n_snippets")
     code = extracted_code(events)
     return (
@@ -37,7 +37,7 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     result = outcomes(
         read_table(spark, root, "requests"),
         read_table(spark, root, "selector_replies"),
-        load_events(spark, root),
+        load_event_copies(spark, root),
         load_catalog(spark, root),
     )
     return write_parquet(result, f"{run_folder(spark, 'request_outcomes')}/outcomes", mode="overwrite")

@@ -83,20 +83,22 @@ def selection_parse(spark: SparkSession, root: str) -> DataFrame:
     return written.select("request_id", "attempt", "received_at", "selected", "parse_ok")
 
 
-def final_selections(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per request id: attempts, and the selection of its latest reply.
-
-    The latest reply is the highest attempt, then the latest ``received_at``;
-    repeated reply rows change nothing, so they are not removed first.
-    Requests without replies get ``attempts`` 0, ``[]`` and ``false``.
+def final_selections(ids: DataFrame, replies: DataFrame) -> DataFrame:
+    """One row per request id of ``ids``: attempts, and the selection of its latest reply.
+
+    ``ids`` holds each request id once (typically an aggregate by request id,
+    so the join below needs no further shuffle of it).  The latest reply is
+    the highest attempt, then the latest ``received_at``; repeated reply rows
+    change nothing, so they are not removed first.  Requests without replies
+    get ``attempts`` 0, ``[]`` and ``false``; replies of unknown requests are
+    ignored.
     """
     parsed = parsed_replies(replies)
     latest = parsed.groupBy("request_id").agg(
         F.countDistinct("attempt").alias("attempts"),
         F.max(F.struct("attempt", "received_at", "parse_ok", "selected")).alias("_last"),
     )
-    ids = requests.select("request_id").distinct()
-    return ids.join(latest, "request_id", "left").select(
+    return ids.select("request_id").join(latest, "request_id", "left").select(
         "request_id",
         F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
         F.coalesce(F.col("_last.selected"), F.array().cast("array<string>")).alias("selected"),
@@ -105,12 +107,14 @@ def final_selections(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def load_selections(spark: SparkSession, root: str) -> DataFrame:
-    return final_selections(read_table(spark, root, "requests"), read_table(spark, root, "selector_replies"))
+    """Final selections of the first submissions (shares their aggregation by request id)."""
+    return final_selections(load_requests(spark, root), read_table(spark, root, "selector_replies"))
 
 
 def request_selection(spark: SparkSession, root: str) -> DataFrame:
     """Final snippet selection of each request, from its latest reply attempt."""
-    return load_selections(spark, root)
+    ids = read_table(spark, root, "requests").select("request_id").distinct()
+    return final_selections(ids, read_table(spark, root, "selector_replies"))
 
 
 def selection_prompts(spark: SparkSession, root: str, template: str = SELECTION_TEMPLATE) -> DataFrame:
