@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,18 +79,33 @@ class Graph:
         reset) * sum(rank(u) * weight(u -> v))`` for all vertices at once.
         Rank held by vertices without out-edges is not passed on.
 
-        Edges are hash-partitioned by ``src`` and ranks by ``id`` into the
-        same number of partitions and checkpointed with that partitioning, so
-        each step's join moves no edges: only the per-destination partial sums
-        are shuffled (combined map-side first, which also absorbs hub
-        vertices).  Each step's ranks are checkpointed to the shared folder,
-        cutting the lineage so a lost executor recomputes one step, not all.
+        The weighted edges are hash-partitioned by ``src`` and the vertex ids
+        by ``id`` once, and cached with that partitioning kept (AQE may not
+        re-plan the cached query into another layout), so no step moves an
+        edge: each step shuffles only the ranks (one row per vertex) to the
+        edges and the per-destination partial sums (combined map-side first,
+        which also absorbs hub vertices) back to the vertices.  Each step's
+        ranks are checkpointed to the shared folder, cutting the lineage so a
+        lost executor recomputes one step, not all of them; the cached inputs
+        have a short lineage of their own.
         """
         spark = self.vertices.sparkSession
         ensure_checkpoint_dir(spark)
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        edges = self.weighted_edges().select("src", "dst", "weight").repartition(n, "src").checkpoint()
-        ids = self.vertices.select("id").repartition(n, "id").checkpoint()
+        key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+        previous = spark.conf.get(key, None)
+        spark.conf.set(key, "false")
+        try:
+            edges = self.weighted_edges().select("src", "dst", "weight").repartition(n, "src")
+            edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+            ids = self.vertices.select("id").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+            edges.count()
+            ids.count()
+        finally:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
         ranks = ids.select("id", F.lit(1.0).alias("rank"))
         for _ in range(iterations):
             sent = edges.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
@@ -98,11 +114,12 @@ class Graph:
             ranks = (
                 ids.join(sent.withColumnRenamed("dst", "id"), "id", "left")
                 .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-                .repartition(n, "id")
                 .checkpoint()
             )
+        edges.unpersist()
+        ids.unpersist()
         total = ranks.agg(F.sum("rank")).scalar()
-        count = ids.agg(F.count(F.lit(1))).scalar()
+        count = ranks.agg(F.count(F.lit(1))).scalar()
         return ranks.select("id", (F.col("rank") * count / total).alias("pagerank"))
 
     def find(self, terms: Sequence[tuple[str, str, str]]) -> DataFrame:
