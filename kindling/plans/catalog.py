@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kindling.operators.text import catalog_lines, ordered_concat, split_sections
 from kindling.session import run_folder
+from kindling.sources.files import read_whole_files
 from kindling.sources.parquet import write_parquet
 from kindling.sources.tables import read_table
 
@@ -33,6 +34,17 @@ def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog_entries(read_table(spark, root, "snippet_files"))
 
 
+def scan_catalog_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog entries read straight from catalog folders below ``folder``.
+
+    Each sub-folder holding ``.py`` files is a catalog.  The scan sees what
+    Spark's file index sees (no ``_``- or ``.``-prefixed names, no empty
+    files); ``catalog_build`` works from the whole-file table instead.
+    """
+    files = read_whole_files(spark, folder, ".py").withColumnRenamed("folder", "catalog")
+    return catalog_entries(files)
+
+
 def catalog_build(spark: SparkSession, root: str) -> DataFrame:
     """Split the catalog files into entries and write them as the catalog table."""
     path = f"{run_folder(spark, 'catalog')}/entries"

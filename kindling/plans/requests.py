@@ -8,10 +8,11 @@ generation prompt then carries the bodies of those snippets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindling.functions.text import unicode_strip, utc_day
+from kindling.operators.relational import selected_first
 from kindling.operators.text import fill_template, ordered_concat, parse_selection
 from kindling.plans.catalog import listings, load_catalog
 from kindling.session import run_folder
@@ -175,17 +176,11 @@ def sidebar_order(spark: SparkSession, root: str) -> DataFrame:
     reqs = load_requests(spark, root).select("request_id", "catalog")
     chosen = reqs.join(load_selections(spark, root).select("request_id", "selected"), "request_id")
     entries = load_catalog(spark, root).select("catalog", "name", "file_name", "ordinal")
-    rows = chosen.join(entries, "catalog").withColumn(
-        "is_selected", F.coalesce(F.array_contains("selected", F.col("name")), F.lit(False))
-    )
-    order = Window.partitionBy("request_id").orderBy(
-        F.col("is_selected").desc(), F.col("name"), F.col("file_name"), F.col("ordinal")
-    )
-    return rows.select(
-        "request_id",
-        F.row_number().over(order).cast("int").alias("position"),
-        "is_selected", "name", "file_name", "ordinal",
+    rows = chosen.join(entries, "catalog")
+    numbered = selected_first(
+        rows, F.array_contains("selected", F.col("name")), ["request_id"], ["name", "file_name", "ordinal"]
     )
+    return numbered.select("request_id", "position", "is_selected", "name", "file_name", "ordinal")
 
 
 def selection_popularity(spark: SparkSession, root: str) -> DataFrame:

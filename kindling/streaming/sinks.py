@@ -46,6 +46,30 @@ def run_available(
     return query
 
 
+def start_stream(
+    writer: DataStreamWriter, checkpoint: str, every: str = "1 second", partitions: int | None = None
+) -> StreamingQuery:
+    """Start ``writer`` with a processing-time trigger and return the running query.
+
+    The caller decides when to stop it (``awaitTermination(timeout)`` or
+    ``stop()``); progress is saved in ``checkpoint`` so a later start resumes.
+    """
+    spark = writer._spark
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if partitions:
+        spark.conf.set(key, str(partitions))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def console_writer(df: DataFrame, rows: int = 10, mode: str = "append") -> DataStreamWriter:
+    """Preview each micro-batch on the driver's console (``rows`` rows, not truncated)."""
+    return df.writeStream.format("console").option("numRows", rows).option("truncate", "false").outputMode(mode)
+
+
 def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's output to its own ``batch_id=N`` folder, replacing a retried attempt."""
     batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")

@@ -47,10 +47,12 @@ def socket_lines(spark: SparkSession, host: str, port: int, include_timestamp: b
     A socket cannot replay, so a restarted query misses what was sent while it
     was down; use it for demonstrations, and file or queue sources otherwise.
     """
-    return (
+    raw = (
         spark.readStream.format("socket")
         .option("host", host)
         .option("port", port)
         .option("includeTimestamp", str(include_timestamp).lower())
         .load()
     )
+    columns = ["CAST(value AS STRING) AS value"] + (["timestamp"] if include_timestamp else [])
+    return raw.selectExpr(*columns)

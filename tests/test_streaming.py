@@ -182,3 +182,22 @@ def test_event_ingest_and_code_assembly_across_batches(spark, scratch):
 def test_socket_source_plan_without_a_port(spark):
     lines = socket_lines(spark, "localhost", 9, include_timestamp=True)
     assert lines.isStreaming and lines.columns == ["value", "timestamp"]
+
+
+def test_processing_time_run_and_console_preview(spark, scratch):
+    from kindling.streaming.sinks import console_writer, run_available, start_stream
+    from kindling.streaming.sources import table_files
+
+    watch = f"{scratch}/in"
+    _land_lines(watch, 0, [("a b", None), ("c", None)])
+    lines = table_files(spark, watch, line_streams.LINE_SCHEMA).select("value")
+    query = start_stream(
+        lines.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck", every="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a b", "c"]
+    finished = run_available(console_writer(lines, rows=5), f"{scratch}/console")
+    assert finished.lastProgress["numInputRows"] == 2

@@ -267,3 +267,28 @@ def test_ordered_concat_ignores_chunk_boundaries_and_row_order(spark, text, cuts
 
 def test_data_dir_layout(data_dir):
     assert os.path.isdir(os.path.join(data_dir, "sf0.01"))
+
+
+def test_whole_file_scan_and_folder_catalog(spark, scratch):
+    from kindling.plans.catalog import scan_catalog_folders
+    from kindling.sources.files import read_whole_files
+
+    files = {
+        "core/snippets/a.py": "# --- snippet: A, tags: t ---\r\nx = 1\r\n",
+        "core/snippets/b.PY": "# --- snippet: B, tags: t ---\nx",
+        "core/snippets/_draft.py": "# --- snippet: D, tags: t ---\nx",
+        "core/snippets/empty.py": "",
+        "ads/snippets/c.py": "head\n# --- snippet: C, tags: u, v ---\nbody",
+    }
+    for rel, text in files.items():
+        path = os.path.join(scratch, "cat", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+    scanned = sorted(tuple(r) for r in read_whole_files(spark, os.path.join(scratch, "cat")).collect())
+    assert scanned == [
+        ("ads/snippets", "c.py", files["ads/snippets/c.py"]),
+        ("core/snippets", "a.py", files["core/snippets/a.py"]),
+    ]
+    entries = sorted((r.catalog, r.name, list(r.tags), r.body) for r in scan_catalog_folders(spark, os.path.join(scratch, "cat")).collect())
+    assert entries == [("ads/snippets", "C", ["u", "v"], "body"), ("core/snippets", "A", ["t"], "x = 1")]
