@@ -69,9 +69,15 @@ def page_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_ranked_accounts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` highest-ranked vertices with their names; ties go to the smaller id."""
+    """The ``k`` highest-ranked vertices with their names; ties go to the smaller id.
+
+    Ranks that differ only by rounding (about 1e-9 relative, e.g. vertices in
+    symmetric positions whose sums were added in another order) count as
+    tied: the order compares the logarithm rounded to nine decimals first.
+    """
     graph = load_graph(spark, root)
-    best = top_k(graph.page_rank(reset=0.15, iterations=10), k, [F.col("pagerank").desc(), F.col("id")])
+    level = F.round(F.log(F.col("pagerank")), 9)
+    best = top_k(graph.page_rank(reset=0.15, iterations=10), k, [level.desc(), F.col("id")])
     return best.join(graph.vertices.select("id", "name"), "id").select("position", "id", "name", "pagerank")
 
 

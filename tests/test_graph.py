@@ -102,3 +102,16 @@ def test_degrees_cover_every_vertex(spark, odd):
     n_edges = graph.edges.count()
     assert len(deg) == read_table(spark, odd, "graph_vertices").select("id").distinct().count()
     assert sum(r.in_degree for r in deg) == n_edges == sum(r.out_degree for r in deg)
+
+
+def test_top_ranked_accounts_against_numpy(spark, sf001):
+    from kindling.plans.graph import top_ranked_accounts
+
+    graph = load_graph(spark, sf001)
+    ids = [r.id for r in graph.vertices.select("id").collect()]
+    edges = [(r.src, r.dst) for r in graph.edges.select("src", "dst").collect()]
+    ranks = _numpy_page_rank(ids, edges)
+    expected = sorted(ranks, key=lambda v: (-round(float(np.log(ranks[v])), 9), v.encode("utf-8")))[:10]
+    got = top_ranked_accounts(spark, sf001).orderBy("position").collect()
+    assert [r.id for r in got] == expected
+    assert [r.position for r in got] == list(range(1, 11))
