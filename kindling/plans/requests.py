@@ -158,7 +158,7 @@ def load_contexts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generation_context(spark: SparkSession, root: str) -> DataFrame:
-    """Reference-snippet block of each request's code-generation prompt."""
+    """The snippet block of each request's code-generation prompt: the bodies of its selected entries."""
     return load_contexts(spark, root)
 
 
