@@ -26,27 +26,40 @@ EVENT_SCHEMA = "request_id long, seq long, session_id long, emitted_at timestamp
 DECODED_COLUMNS = ["request_id", "seq", "session_id", "emitted_at", "kind", "subtype", "payload"]
 
 
-def decoded_stream(spark: SparkSession, watch: str, max_files: int | None = None) -> DataFrame:
+def decoded_stream(
+    spark: SparkSession, watch: str, max_files: int | None = None, redelivery_bound: str | None = None
+) -> DataFrame:
     """Decoded events of the landed files, each ``(request_id, seq)`` once across all batches.
 
-    Copies of an event may arrive in any later batch, so the de-duplication
-    state keeps every key seen (no watermark: a bound on redelivery delay is
-    not given).  Unknown kinds are filtered out before the state is touched.
+    Copies of an event may arrive in any later batch.  Without
+    ``redelivery_bound`` the de-duplication state keeps every key seen, which
+    is exact whatever the delay.  Where the log guarantees that copies and
+    late events arrive within a bound (e.g. ``"2 hours"`` of emission time),
+    passing it keeps only that window of keys in state
+    (``dropDuplicatesWithinWatermark``); events later than the bound are then
+    dropped.  Unknown kinds are filtered out before the state is touched.
     """
-    events = table_files(spark, watch, EVENT_SCHEMA, max_files)
-    return decode_events(events).dropDuplicates(["request_id", "seq"]).select(*DECODED_COLUMNS)
+    events = decode_events(table_files(spark, watch, EVENT_SCHEMA, max_files))
+    if redelivery_bound:
+        deduped = events.withWatermark("emitted_at", redelivery_bound).dropDuplicatesWithinWatermark(
+            ["request_id", "seq"]
+        )
+    else:
+        deduped = events.dropDuplicates(["request_id", "seq"])
+    return deduped.select(*DECODED_COLUMNS)
 
 
 def ingest_events(
     spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None,
-    partitions: int | None = None,
+    partitions: int | None = None, redelivery_bound: str | None = None,
 ) -> DataFrame:
     """Append decoded, de-duplicated events to a Parquet table with saved progress.
 
     Stopping after any batch and running again on the same ``checkpoint``
-    neither loses nor repeats an event.
+    neither loses nor repeats an event.  ``redelivery_bound`` bounds the
+    de-duplication state (see ``decoded_stream``).
     """
-    stream = decoded_stream(spark, watch, max_files)
+    stream = decoded_stream(spark, watch, max_files, redelivery_bound)
     run_available(
         stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, partitions
     )

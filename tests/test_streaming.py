@@ -201,3 +201,13 @@ def test_processing_time_run_and_console_preview(spark, scratch):
     assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a b", "c"]
     finished = run_available(console_writer(lines, rows=5), f"{scratch}/console")
     assert finished.lastProgress["numInputRows"] == 2
+
+
+def test_bounded_redelivery_state_drops_copies(spark, scratch):
+    watch = f"{scratch}/in"
+    _land_events(watch, 0, [(1, 0, "log:a"), (1, 1, "code:x")])
+    _land_events(watch, 1, [(1, 1, "code:x"), (1, 2, "code:y")])
+    ingested = event_streams.ingest_events(
+        spark, watch, f"{scratch}/e", f"{scratch}/ec", max_files=1, redelivery_bound="1 hour"
+    )
+    assert sorted((r.seq, r.payload) for r in ingested.collect()) == [(0, "a"), (1, "x"), (2, "y")]
