@@ -45,14 +45,14 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of the running application.
+    """Make this package importable in the Python workers of a local application.
 
     Jobs that run Python functions on executors (grouped-map state, Arrow
-    batches) need ``kindling`` there.  Where it is not installed on the
-    workers, a zip of the package is written once per application to the
-    shared folder and added with ``addPyFile``.  Shared folders that are not a
-    local or mounted file system are left alone: there the package is
-    expected to be installed on every node.
+    batches) need ``kindling`` there.  On a cluster the package is installed
+    on every node (or shipped with ``--py-files``) and nothing happens here.
+    In local mode the workers may start from another directory than the
+    driver's import path, so a zip of the package is written once per
+    application below the shared folder and added with ``addPyFile``.
     """
     import os
     import zipfile
@@ -62,7 +62,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     folder = run_folder(spark, "package")
     local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
+    if not context.master.startswith("local") or "://" in local:
         _SHIPPED.add(context.applicationId)
         return
     package = os.path.dirname(os.path.abspath(__file__))
