@@ -31,7 +31,10 @@ class Graph:
         Returns the graph, the ids that occur in several vertex rows (with
         their row count) and the quarantined edges with an unknown endpoint.
         An id with several rows takes the attributes of the row with the
-        smallest name, then the smallest age (nulls last).
+        smallest name, then the smallest age (nulls last).  Each edge is
+        looked up once per endpoint (outer joins on the unique ids) and the
+        resulting flags split it into valid or quarantined, so both outputs
+        come from the same two shuffles of the edges.
         """
         attrs = [c for c in vertices.columns if c != "id"]
         order = []
@@ -42,13 +45,13 @@ class Graph:
         clean = grouped.select("id", *[F.col(f"_best.{c}").alias(c) for c in attrs])
         repeated = grouped.where(F.col("_rows") > 1).select("id", F.col("_rows").alias("n_rows"))
         ids = clean.select("id")
-        valid = edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
-            ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
+        flagged = edges.join(ids.select(F.col("id").alias("src"), F.lit(True).alias("_src_known")), "src", "left").join(
+            ids.select(F.col("id").alias("dst"), F.lit(True).alias("_dst_known")), "dst", "left"
         )
-        unknown_src = edges.join(ids.withColumnRenamed("id", "src"), "src", "left_anti")
-        unknown_dst = edges.join(ids.withColumnRenamed("id", "dst"), "dst", "left_anti")
-        quarantined = unknown_src.unionByName(unknown_dst.join(ids.withColumnRenamed("id", "src"), "src", "left_semi"))
-        return cls(clean, valid.select(*edges.columns)), repeated, quarantined.select(*edges.columns)
+        known = F.col("_src_known").isNotNull() & F.col("_dst_known").isNotNull()
+        valid = flagged.where(known).select(*edges.columns)
+        quarantined = flagged.where(~known).select(*edges.columns)
+        return cls(clean, valid), repeated, quarantined
 
     def degrees(self) -> DataFrame:
         """``id, in_degree, out_degree`` for every vertex; parallel edges count each time."""
