@@ -216,3 +216,29 @@ def reply_parse_rates(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("parse_ok"), 1)).alias("n_parsed"),
         F.count(F.when(F.col("reply").isNull(), 1)).alias("n_null"),
     )
+
+
+def reply_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog: requests whose selector was asked again, and whether retrying helped.
+
+    ``n_retried`` counts requests with replies on two or more attempts;
+    ``n_first_failed`` those whose first attempt (lowest attempt, latest
+    reply) did not parse; ``n_recovered`` those of the latter whose final
+    reply (highest attempt, latest reply) parsed.  One aggregation per
+    request finds both ends, with partial aggregation before the shuffle.
+    """
+    reqs = load_requests(spark, root).select("request_id", "catalog")
+    replies = parsed_replies(read_table(spark, root, "selector_replies"))
+    first = F.min(F.struct("attempt", (-F.unix_micros("received_at")).alias("newest"), "parse_ok"))
+    last = F.max(F.struct("attempt", "received_at", "parse_ok", "selected"))
+    per_request = replies.groupBy("request_id").agg(
+        F.countDistinct("attempt").alias("attempts"),
+        first["parse_ok"].alias("first_ok"),
+        last["parse_ok"].alias("final_ok"),
+    )
+    retried = per_request.where(F.col("attempts") >= 2).join(reqs, "request_id")
+    return retried.groupBy("catalog").agg(
+        F.count(F.lit(1)).alias("n_retried"),
+        F.count(F.when(~F.col("first_ok"), 1)).alias("n_first_failed"),
+        F.count(F.when(~F.col("first_ok") & F.col("final_ok"), 1)).alias("n_recovered"),
+    )
