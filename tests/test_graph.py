@@ -115,3 +115,15 @@ def test_top_ranked_accounts_against_numpy(spark, sf001):
     got = top_ranked_accounts(spark, sf001).orderBy("position").collect()
     assert [r.id for r in got] == expected
     assert [r.position for r in got] == list(range(1, 11))
+
+
+def test_motif_chains_and_triangles(spark):
+    graph, _, _ = _graph(spark)
+    chain = graph.find([("x", "e1", "y"), ("y", "e2", "z")])
+    expected_chains = {(s, d, d2) for s, d, _ in EDGES for s2, d2, _ in EDGES if s2 == d}
+    assert {(r.x.id, r.y.id, r.z.id) for r in chain.collect()} == expected_chains
+    triangles = graph.find([("x", "e1", "y"), ("y", "e2", "z"), ("z", "e3", "x")])
+    assert sorted((r.x.id, r.y.id, r.z.id) for r in triangles.collect()) == [
+        ("a", "e", "d"), ("d", "a", "e"), ("e", "d", "a"),
+    ]
+    assert set(triangles.columns) == {"e1", "e2", "e3", "x", "y", "z"}
