@@ -26,13 +26,17 @@ def relative_path(folder: str) -> F.Column:
     return F.when(path.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")).otherwise(path)
 
 
-def line_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def line_files(
+    spark: SparkSession, folder: str, max_files: int | None = None, line_sep: str = "\n"
+) -> DataFrame:
     """Lines of text files landing anywhere below ``folder``: ``file string, value string``.
 
     Files already present when the stream starts are read too; files are taken
-    in order of modification time, ``max_files`` per micro-batch.
+    in order of modification time, ``max_files`` per micro-batch.  Lines end
+    at ``line_sep`` only, so a carriage return inside a line stays in its value.
     """
-    stream = spark.readStream.options(**_file_options(max_files)).schema("value string").text(folder)
+    reader = spark.readStream.options(**_file_options(max_files)).schema("value string")
+    stream = reader.text(folder, lineSep=line_sep)
     return stream.select(relative_path(folder).alias("file"), "value")
 
 
