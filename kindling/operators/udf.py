@@ -36,7 +36,9 @@ ARROW_TYPES = {
 }
 
 
-def map_values(df: DataFrame, col: str, fn: Callable[[Any], Any], return_type: str, out: str | None = None) -> DataFrame:
+def map_values(
+    df: DataFrame, col: str, fn: Callable[[Any], Any], return_type: str, out: str | None = None
+) -> DataFrame:
     """Replace (or add as ``out``) ``col`` by ``fn`` applied to every value."""
     ship_package(df.sparkSession)
     apply = F.udf(fn, return_type, useArrow=True)
@@ -104,9 +106,9 @@ def reduce_by_key(
 
     def fold_key(group: pa.Table) -> pa.Table:
         value = functools.reduce(combine, group.column("value").to_pylist())
+        count = sum(group.column("count").to_pylist())
         return pa.Table.from_pydict(
-            {"key": [group.column("key")[0].as_py()], "value": [value], "count": [sum(group.column("count").to_pylist())]},
-            schema=arrow_schema,
+            {"key": [group.column("key")[0].as_py()], "value": [value], "count": [count]}, schema=arrow_schema
         )
 
     partial = df.select(col).mapInArrow(fold_partition, schema)

@@ -47,7 +47,9 @@ def graph_build(spark: SparkSession, root: str) -> DataFrame:
     write_parquet(quarantined, f"{folder}/quarantined_edges", mode="overwrite")
     v = graph.vertices
     return (
-        graph.edges.join(v.select(F.col("id").alias("src"), F.col("name").alias("src_name"), F.col("age").alias("src_age")), "src")
+        graph.edges.join(
+            v.select(F.col("id").alias("src"), F.col("name").alias("src_name"), F.col("age").alias("src_age")), "src"
+        )
         .join(v.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"), F.col("age").alias("dst_age")), "dst")
         .select("src", "dst", "relationship", "src_name", "src_age", "dst_name", "dst_age")
     )

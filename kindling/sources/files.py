@@ -21,7 +21,8 @@ def read_whole_files(spark: SparkSession, root: str, suffix: str = ".py") -> Dat
     if prefix.startswith("/"):
         prefix = "file:" + prefix
     path = F.col("_metadata.file_path")
-    relative = F.when(path.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")).otherwise(path)
+    inside = F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")
+    relative = F.when(path.startswith(prefix), inside).otherwise(path)
     name = F.col("_metadata.file_name")
     folder = F.regexp_replace(relative, "/[^/]*$", "")
     return files.select(folder.alias("folder"), name.alias("file_name"), F.col("value").alias("content"))

@@ -61,7 +61,7 @@ def ingest_events(
     """
     stream = decoded_stream(spark, watch, max_files, redelivery_bound)
     run_available(
-        stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, partitions
+        spark, stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, partitions
     )
     return spark.read.schema(
         "request_id long, seq long, session_id long, emitted_at timestamp, kind string, subtype string, payload string"
@@ -86,9 +86,8 @@ def kind_window_counts(
     counts = events.groupBy(F.window("emitted_at", length).alias("w"), "kind").agg(
         F.count(F.lit(1)).alias("n_events")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kind", "n_events")
-    run_available(
-        counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, sink, i)), checkpoint, partitions
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, sink, i))
+    run_available(spark, writer, checkpoint, partitions)
     batches = read_batches(spark, sink, "window_start timestamp, window_end timestamp, kind string, n_events long")
     return latest_versions(batches, ["window_start", "kind"], ["window_end", "n_events"]).select(
         "window_start", "window_end", "kind", "n_events"
@@ -148,6 +147,6 @@ def code_assembly(
             batch.select("request_id", code["has_block"].alias("has_block"), code["code"].alias("code")), sink, batch_id
         )
 
-    run_available(answers.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, partitions)
+    run_available(spark, answers.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, partitions)
     batches = read_batches(spark, sink, "request_id long, has_block boolean, code string")
     return latest_versions(batches, ["request_id"], ["has_block", "code"])

@@ -31,7 +31,8 @@ def file_lines(
     verbatim, empty ones included.
     """
     lines = line_files(spark, watch, max_files).select(F.col("file").alias("arrival_file"), "value")
-    run_available(lines.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, partitions)
+    writer = lines.writeStream.format("parquet").option("path", sink).outputMode("append")
+    run_available(spark, writer, checkpoint, partitions)
     return spark.read.schema("arrival_file string, value string").parquet(sink)
 
 
@@ -49,7 +50,7 @@ def batch_counts(
         counts = tokenize(batch, "value", "word").groupBy("arrival_file", "word").agg(F.count(F.lit(1)).alias("count"))
         write_batch(counts, sink, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(count_batch), checkpoint, partitions)
+    run_available(spark, lines.writeStream.foreachBatch(count_batch), checkpoint, partitions)
     return read_batches(spark, sink, "arrival_file string, word string, count long").drop("batch_id")
 
 
@@ -62,11 +63,10 @@ def _upsert_stream(
     The newest version of every key is the current total, so the sink holds the
     running result without rewriting unchanged keys.
     """
-    run_available(
-        counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id)),
-        checkpoint,
-        partitions,
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, sink, batch_id)
     )
+    run_available(spark, writer, checkpoint, partitions)
     values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
     return latest_versions(read_batches(spark, sink, schema), keys, values)
 
@@ -150,7 +150,7 @@ def windowed_counts(
     if stop_after_batches:
         spark.conf.set(key, "false")
     try:
-        run_available(writer, checkpoint, partitions)
+        run_available(spark, writer, checkpoint, partitions)
     finally:
         spark.conf.set(key, previous)
     return spark.read.schema("window_start timestamp, window_end timestamp, count long").parquet(sink)
@@ -192,7 +192,7 @@ def late_rows(
         seen = batch.select(F.col("event_time").alias("max_event_time")).unionByName(entry(batch_id - 1))
         write_batch(seen.agg(F.max("max_event_time").alias("max_event_time")), log, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(split_batch), checkpoint, partitions)
+    run_available(spark, lines.writeStream.foreachBatch(split_batch), checkpoint, partitions)
     return read_batches(
         spark, side, "line_id long, arrival_file string, event_time timestamp, window_end timestamp"
     ).drop("batch_id")

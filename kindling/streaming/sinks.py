@@ -13,6 +13,7 @@ DEFAULT_TIMEOUT = 1800
 
 
 def run_available(
+    spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
     partitions: int | None = None,
@@ -25,7 +26,6 @@ def run_available(
     size it for the state and per-batch volume, not for the whole input.  The
     checkpoint keeps the first run's value for every later run.
     """
-    spark = writer._spark
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     if partitions:
@@ -47,14 +47,17 @@ def run_available(
 
 
 def start_stream(
-    writer: DataStreamWriter, checkpoint: str, every: str = "1 second", partitions: int | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str = "1 second",
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` with a processing-time trigger and return the running query.
 
     The caller decides when to stop it (``awaitTermination(timeout)`` or
     ``stop()``); progress is saved in ``checkpoint`` so a later start resumes.
     """
-    spark = writer._spark
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     if partitions:

@@ -3,6 +3,9 @@ columns a job uses, text jobs stay in the JVM, and PageRank's lineage is cut."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from kindling.plans import catalog, events, graph, numbers, requests, words
@@ -10,7 +13,11 @@ from kindling.plans.events import load_code
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue()
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsIn", "PythonUDF")

@@ -192,14 +192,14 @@ def test_processing_time_run_and_console_preview(spark, scratch):
     _land_lines(watch, 0, [("a b", None), ("c", None)])
     lines = table_files(spark, watch, line_streams.LINE_SCHEMA).select("value")
     query = start_stream(
-        lines.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck", every="1 second"
+        spark, lines.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/ck", every="1 second"
     )
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     assert sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a b", "c"]
-    finished = run_available(console_writer(lines, rows=5), f"{scratch}/console")
+    finished = run_available(spark, console_writer(lines, rows=5), f"{scratch}/console")
     assert finished.lastProgress["numInputRows"] == 2
 
 
