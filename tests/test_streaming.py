@@ -161,6 +161,7 @@ def _land_events(folder: str, order: int, rows: list[tuple[int, int, str | None]
 
 
 def test_event_ingest_and_code_assembly_across_batches(spark, scratch):
+    # made-up event log rows for the test: copies, late chunks and unknown kinds
     watch = f"{scratch}/in"
     _land_events(watch, 0, [(1, 0, "log:start"), (1, 2, "code:de>x = 1"), (1, 5, "other:z"), (2, 0, None)])
     _land_events(watch, 1, [(1, 1, "code:<co"), (1, 2, "code:de>x = 1"), (1, 3, "code:</code>")])

@@ -34,6 +34,7 @@ def _files(spark, contents):
 
 
 def test_split_sections_rules(spark):
+    # made-up catalog files for the test, including malformed markers
     contents = [
         "head\n# --- snippet: One, tags: x, y ---\n a = 1\n\n# --- snippet: Two, tags: p / q ---\nb = 2\n",
         "no marker",
@@ -133,6 +134,7 @@ def test_fill_template_is_verbatim_and_single_pass(spark):
     assert row.p == "[a{}b|]"
 
 
+# made-up selector replies for the test, several deliberately malformed
 REPLY_CASES = [
     ('{"selected_snippets":["One"]}', ["One"], True),
     (f"{FENCE}json\n" + '{"selected_snippets":["One"]}' + f"\n{FENCE}", ["One"], True),
@@ -185,6 +187,7 @@ def test_parse_selection_matches_python_json_on_all_replies(spark, sf001, odd):
 
 
 def test_decode_events_fixture(spark):
+    # made-up event log rows for the test, with unknown kinds and broken lines
     rows = [
         (1, 0, "log:start"),
         (1, 1, "prompt:selection:a:b"),
@@ -212,6 +215,7 @@ def test_decode_events_fixture(spark):
     assert answer == "<code>x = 1</code>"
 
 
+# made-up model answers for the test, with broken and doubled markup
 CODE_CASES = [
     ("hi <code>\nx = 1\n</code> bye", True, "x = 1"),
     ("<code>a</code><code>b</code>", True, "a"),
