@@ -140,3 +140,10 @@ def test_libsvm_round_trip_exact(spark, sf001):
 def test_vectors_become_arrays(spark, sample):
     assert sample.select(ml.as_array("features").alias("a")).schema["a"].dataType.simpleString() == "array<double>"
     assert sample.where(F.col("label") == 1.0).count() == 2
+
+
+def test_scaling_a_single_row_gives_zeros(spark):
+    df = spark.createDataFrame([(1.0, 3.0, 0.0)], "label double, feature1 double, feature2 double")
+    valid, _ = ml.assemble(df, ["feature1", "feature2"])
+    scaled = ml.scale(valid).select(ml.as_array("scaled").alias("s")).collect()[0].s
+    assert list(scaled) == [0.0, 0.0]
