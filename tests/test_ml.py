@@ -147,3 +147,16 @@ def test_scaling_a_single_row_gives_zeros(spark):
     valid, _ = ml.assemble(df, ["feature1", "feature2"])
     scaled = ml.scale(valid).select(ml.as_array("scaled").alias("s")).collect()[0].s
     assert list(scaled) == [0.0, 0.0]
+
+
+def test_single_label_and_single_row_edges(spark, scratch):
+    rows = [(1, 1.0, 1.0, 2.0, 3.0, 4.0), (2, 1.0, 2.0, None, 3.0, 4.0), (3, 1.0, 5.0, 1.0, 0.0, 4.0)]
+    spark.createDataFrame(
+        rows, "row_id long, label double, feature1 double, feature2 double, feature3 double, feature4 double"
+    ).write.parquet(f"{scratch}/feature_rows.parquet")
+    score = features.silhouette_by_label(spark, scratch).collect()[0]
+    assert score.silhouette is None and score.n_rows == 2
+    spark.createDataFrame([rows[0]], "row_id long, label double, feature1 double, feature2 double, "
+                          "feature3 double, feature4 double").write.parquet(f"{scratch}/one/feature_rows.parquet")
+    stats = features.feature_stats(spark, f"{scratch}/one").collect()[0]
+    assert stats.n == 1 and list(stats.mean) == [1.0, 2.0, 3.0, 4.0] and list(stats.std) == [None] * 4
