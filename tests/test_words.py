@@ -70,3 +70,31 @@ def test_csv_preview_rows_come_from_the_input(spark, odd):
 def test_token_split_positions(spark, sf001):
     got = words.token_split(spark, sf001)
     assert got.where(F.col("pos") == 0).count() == read_table(spark, sf001, "stream_lines").count()
+
+
+def test_session_counts_with_a_dominant_session(spark, scratch):
+    import datetime as dt
+
+    from collections import defaultdict
+
+    # made-up event log for the test: session 1 holds a third of the rows, with copies
+    base = dt.datetime(2026, 3, 2, 10, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for request in range(60):
+        session = 1 if request % 3 == 0 else 100 + request
+        for seq in range(5):
+            emitted = base + dt.timedelta(minutes=7 * request + seq)
+            rows.append((request, seq, session, emitted, f"log:{seq}"))
+            if seq == 2:
+                rows.append((request, seq, session, emitted, f"log:{seq}"))
+    spark.createDataFrame(
+        rows, "request_id long, seq long, session_id long, emitted_at timestamp, content string"
+    ).write.parquet(f"{scratch}/workflow_events.parquet")
+    expected_events = defaultdict(set)
+    for request, seq, session, emitted, _ in rows:
+        expected_events[(session, emitted.replace(minute=0, second=0, tzinfo=None))].add((request, seq))
+    got = {
+        (r.session_id, r.hour): (r.n_events, r.n_requests)
+        for r in events.session_event_counts(spark, scratch).collect()
+    }
+    assert got == {k: (len(v), len({q for q, _ in v})) for k, v in expected_events.items()}
