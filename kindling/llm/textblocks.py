@@ -20,7 +20,9 @@ _SEED = np.random.default_rng(20240229)
 BYTE_VALUES = _SEED.integers(1, 2**63, 256, dtype=np.uint64)
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Spans are hashed as polynomials in this factor, which has an inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 #: Bytes that separate words, and bytes that are no letters (all wide characters count as letters).
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -50,9 +52,9 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def powers(count: int) -> np.ndarray:
+def powers(count: int, factor: int = FACTOR) -> np.ndarray:
     """The first ``count`` powers of the odd factor that hashes are built with, modulo 2**64."""
-    steps = np.full(count, _FACTOR)
+    steps = np.full(count, factor, np.uint64)
     steps[:1] = 1
     return np.multiply.accumulate(steps)
 
