@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from kindling.session import ensure_checkpoint_dir
 
+#: Rows up to which a table of a few short columns may be sent to every executor (some tens of MB).
+SMALL = 500_000
+
 
 def id_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The two columns that the operators work on, under fixed names; other columns can't clash."""
@@ -66,6 +69,16 @@ def written(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if it was counted to be small; else joins shuffle it."""
+    return F.broadcast(df) if df.count() <= SMALL else df
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` for every id in ``links`` (``a, b`` long): the smallest id reachable.
 

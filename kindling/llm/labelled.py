@@ -20,9 +20,11 @@ def fold(id_column: str, folds: int) -> Column:
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int) -> DataFrame:
-    """``doc_id, text, label`` of all labelled documents outside the held-out fold."""
-    known = labels.where(F.col(label).isin(0, 1) & (fold("doc_id", folds) != held_out))
+def training_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int | None) -> DataFrame:
+    """``doc_id, text, label`` of all labelled documents outside the held-out fold, if there is one."""
+    known = labels.where(F.col(label).isin(0, 1))
+    if held_out is not None:
+        known = known.where(fold("doc_id", folds) != held_out)
     return docs.join(known.select("doc_id", F.col(label).cast("int").alias("label")), "doc_id")
 
 

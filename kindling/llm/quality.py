@@ -68,12 +68,12 @@ def dual_coordinate_descent(
     return weights
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int = 0, folds: int = 5, fit_rows: int = 6000) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = None, folds: int = 5, fit_rows: int = 6000) -> DataFrame:
     """Score whole texts from 0 to 1: how likely ``labels.quality`` is 1.
 
     ``docs`` has ``doc_id, text``; other columns are ignored.  ``labels`` has
     unique ids; rows with a null label are left out, and so is fold
-    ``held_out``.  Log-count ratios come from all other labelled texts; the
+    ``held_out`` if given.  Log-count ratios come from all other labelled texts; the
     linear model is fitted on at most ``fit_rows`` of them, a fifth of which
     calibrate the scores.  A null text counts as empty.  Without labels of
     both classes every score is that of the class there is, or 0.5.

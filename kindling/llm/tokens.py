@@ -16,10 +16,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The vocabulary in a rank file; ``<|endoftext|>`` has the id after its last one."""
+def load_encoding(path: str, markers: tuple[str, ...] = ()) -> tiktoken.Encoding:
+    """The vocabulary in a rank file; ``<|endoftext|>`` and then ``markers`` have the ids after its last one."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(
-        os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)}
-    )
+    special = {token: len(ranks) + i for i, token in enumerate(("<|endoftext|>", *markers))}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)

@@ -90,7 +90,7 @@ class FactorizationMachine:
 def toxicity_scores(
     docs: DataFrame,
     labels: DataFrame,
-    held_out: int = 2,
+    held_out: int | None = None,
     folds: int = 4,
     fit_rows: int = 8000,
     slots: int = 2000,
@@ -101,7 +101,7 @@ def toxicity_scores(
 
     ``docs`` has ``doc_id, text``; other columns are ignored.  ``labels`` has
     unique ids; rows with a null label are left out, and so is fold
-    ``held_out``.  Counts over all other labelled texts pick the ``slots`` most
+    ``held_out`` if given.  Counts over all other labelled texts pick the ``slots`` most
     telling terms; the machine is fitted on at most ``fit_rows`` of them, a
     fifth of which calibrate the scores.  A null text counts as empty.
     """
