@@ -15,8 +15,12 @@ SMALL = 500_000
 
 
 def id_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The two columns that the operators work on, under fixed names; other columns can't clash."""
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    """The two columns that the operators work on, under fixed names; other columns can't clash.
+
+    Ids aren't null.  Saying so lets outer and inner joins share one shuffle of the texts.
+    """
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    return texts.where("doc_id is not null")
 
 
 def shuffle_partitions(df: DataFrame) -> int:
