@@ -7,6 +7,7 @@ into ``array<double>`` columns for results.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from kindling.operators.relational import split_valid
 
+#: Far more than k-means needs; reaching it gives a warning.
+MAX_ITERATIONS = 1000
+
 
 def assemble(df: DataFrame, inputs: Sequence[str], out: str = "features") -> tuple[DataFrame, DataFrame]:
     """(rows with ``out`` = dense vector of ``inputs`` in order, rows with a null input).
@@ -30,7 +34,7 @@ def assemble(df: DataFrame, inputs: Sequence[str], out: str = "features") -> tup
     for c in inputs:
         complete = complete & F.col(c).isNotNull()
     valid, quarantined = split_valid(df, complete)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=out)
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol=out, handleInvalid="keep")
     return assembler.transform(valid), quarantined
 
 
@@ -48,9 +52,15 @@ def scale(df: DataFrame, col: str = "features", out: str = "scaled") -> DataFram
     return model.transform(df)
 
 
-def fit_kmeans(df: DataFrame, k: int = 2, seed: int = 1, col: str = "features", max_iter: int = 20) -> KMeansModel:
-    """k-means|| initialisation and Lloyd iterations, Euclidean distance."""
-    return KMeans(k=k, seed=seed, featuresCol=col, maxIter=max_iter).fit(df)
+def fit_kmeans(df: DataFrame, k: int = 2, seed: int = 1, col: str = "features", max_iter: int = MAX_ITERATIONS) -> KMeansModel:
+    """k-means|| initialisation and Lloyd iterations until the centres stand still, Euclidean distance."""
+    return _converged(KMeans(k=k, seed=seed, featuresCol=col, maxIter=max_iter).fit(df), max_iter)
+
+
+def _converged(model: KMeansModel, max_iter: int) -> KMeansModel:
+    if model.summary.numIter >= max_iter:
+        warnings.warn(f"k-means stopped after {max_iter} iterations before its centres stood still", stacklevel=3)
+    return model
 
 
 def with_centers(model: KMeansModel, scored: DataFrame, out: str = "center") -> DataFrame:
@@ -59,6 +69,12 @@ def with_centers(model: KMeansModel, scored: DataFrame, out: str = "center") ->
     return scored.withColumn(out, centers[F.col("prediction")])
 
 
+def clustering_cost(df: DataFrame, col: str = "features", center: str = "center") -> float | None:
+    """Sum over all rows of the squared Euclidean distance to their centre; None without rows."""
+    squares = F.zip_with(vector_to_array(col), center, lambda x, c: (x - c) * (x - c))
+    return df.agg(F.sum(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))).first()[0]
+
+
 def silhouette(df: DataFrame, col: str = "features", cluster: str = "prediction") -> float | None:
     """Mean silhouette with squared Euclidean distance; None with fewer than two clusters.
 
@@ -88,8 +104,10 @@ def fit_cluster_pipeline(df: DataFrame, inputs: Sequence[str], k: int = 2, seed:
     stages = [VectorAssembler(inputCols=list(inputs), outputCol="features")]
     if scale_features:
         stages.append(StandardScaler(inputCol="features", outputCol="scaled", withMean=False, withStd=True))
-    stages.append(KMeans(k=k, seed=seed, featuresCol="scaled" if scale_features else "features"))
-    return Pipeline(stages=stages).fit(df)
+    stages.append(KMeans(k=k, seed=seed, featuresCol="scaled" if scale_features else "features", maxIter=MAX_ITERATIONS))
+    model = Pipeline(stages=stages).fit(df)
+    _converged(model.stages[-1], MAX_ITERATIONS)
+    return model
 
 
 def as_array(col: str) -> Column:

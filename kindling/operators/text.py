@@ -101,9 +101,8 @@ def ordered_concat(
     table.  Partial aggregation collects on the map side before the shuffle.
     ``n_parts`` is the number of parts joined.
     """
-    parts = F.collect_list(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    if distinct:
-        parts = F.array_distinct(parts)
+    gather = F.collect_set if distinct else F.collect_list
+    parts = gather(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
     grouped = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.array_sort(parts).alias("_parts"))
     return grouped.select(
         *keys,
@@ -135,6 +134,17 @@ def fill_template(template: str, *values: Column) -> Column:
     return F.concat(*pieces)
 
 
+def _strict_json(text: Column) -> Column:
+    """The JSON value that ``text`` consists of, as a variant; null if anything else stands before or after it.
+
+    Spark's parser ignores what follows a value.  So the text is parsed as the
+    first of two elements, where only its own hash may come second.
+    """
+    guard = F.sha2(text, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), guard, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == guard, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_selection(reply: Column, key: str = "selected_snippets") -> Column:
     """Parse a selector reply into ``struct<selected: array<string>, parse_ok: boolean>``.
 
@@ -144,8 +154,8 @@ def parse_selection(reply: Column, key: str = "selected_snippets") -> Column:
     as it is; anything else, and a null reply, gives ``[]`` and ``false``.
     """
     cleaned = unicode_strip(F.regexp_replace(reply, JSON_FENCE, "$1"))
-    doc = F.try_parse_json(cleaned)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT<") & cleaned.endswith("}")
+    doc = _strict_json(cleaned)
+    is_object = F.schema_of_variant(doc).startswith("OBJECT<")
     field = F.try_variant_get(doc, f"$.{key}", "variant")
     field_type = F.schema_of_variant(field)
     names = F.try_variant_get(doc, f"$.{key}", "array<string>")
@@ -162,13 +172,9 @@ def parse_selection(reply: Column, key: str = "selected_snippets") -> Column:
 
 def parse_name_array(text: Column) -> Column:
     """Read text as a strict JSON array of strings; null when it is anything else."""
-    doc = F.try_parse_json(unicode_strip(text))
+    doc = _strict_json(unicode_strip(text))
     names = F.try_variant_get(doc, "$", "array<string>")
-    ok = (
-        F.schema_of_variant(doc).isin("ARRAY<STRING>", "ARRAY<VOID>")
-        & unicode_strip(text).endswith("]")
-        & ~F.exists(names, lambda x: x.isNull())
-    )
+    ok = F.schema_of_variant(doc).isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(names, lambda x: x.isNull())
     return F.when(ok, names)
 
 

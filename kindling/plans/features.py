@@ -80,8 +80,8 @@ def silhouette_by_label(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_silhouette(spark: SparkSession, root: str) -> DataFrame:
     """Silhouette and training cost of two-cluster k-means (seed 1)."""
     valid, model = _kmeans(spark, root)
-    score = ml.silhouette(model.transform(valid))
-    return _one_row(valid, {"silhouette": score, "cost": float(model.summary.trainingCost)})
+    scored = ml.with_centers(model, model.transform(valid))
+    return _one_row(valid, {"silhouette": ml.silhouette(scored), "cost": ml.clustering_cost(scored)})
 
 
 def logistic_regression_scores(spark: SparkSession, root: str) -> DataFrame:

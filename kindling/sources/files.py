@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def relative_path(spark: SparkSession, root: str) -> Column:
+    """Path below ``root`` of the file that a row came from, as the file system names it.
+
+    ``root`` may be relative, or name a scheme or not; file names may hold
+    spaces and any letters.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    base = system.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # a plus sign stands for itself in a file's address
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inner = F.regexp_replace(address, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.when(inner.startswith(base), F.substring(inner, len(base) + 1, 1 << 30)).otherwise(inner)
+
+
 def read_whole_files(spark: SparkSession, root: str, suffix: str = ".py") -> DataFrame:
     """Files below ``root`` whose names end with ``suffix``: ``folder, file_name, content``.
 
@@ -17,12 +32,7 @@ def read_whole_files(spark: SparkSession, root: str, suffix: str = ".py") -> Dat
     as stored.
     """
     files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    prefix = root.rstrip("/") + "/"
-    if prefix.startswith("/"):
-        prefix = "file:" + prefix
-    path = F.col("_metadata.file_path")
-    inside = F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")
-    relative = F.when(path.startswith(prefix), inside).otherwise(path)
-    name = F.col("_metadata.file_name")
-    folder = F.regexp_replace(relative, "/[^/]*$", "")
+    relative = relative_path(spark, root)
+    name = F.regexp_extract(relative, "[^/]*$", 0)
+    folder = F.regexp_replace(relative, "/?[^/]*$", "")
     return files.select(folder.alias("folder"), name.alias("file_name"), F.col("value").alias("content"))

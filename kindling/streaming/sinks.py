@@ -8,23 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Seconds to wait for a drain run before giving up.
-DEFAULT_TIMEOUT = 1800
-
 
 def run_available(
     spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
     partitions: int | None = None,
-    timeout: int = DEFAULT_TIMEOUT,
+    timeout: int | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` with the ``availableNow`` trigger, wait until it drained, and stop.
 
     Progress goes to ``checkpoint``; running again on the same folder resumes.
     ``partitions`` sets the shuffle (and state) partitions of a new stream:
     size it for the state and per-batch volume, not for the whole input.  The
-    checkpoint keeps the first run's value for every later run.
+    checkpoint keeps the first run's value for every later run.  The run may
+    take as long as it needs, unless ``timeout`` (seconds) is given.
     """
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
@@ -35,8 +33,9 @@ def run_available(
     finally:
         spark.conf.set(key, previous)
     try:
-        finished = query.awaitTermination(timeout)
-        if not finished:
+        if timeout is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout):
             raise TimeoutError(f"stream did not drain within {timeout} s")
     finally:
         if query.isActive:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Files older than this, relative to the newest file seen, are still read:
-# files can land with old modification times when a backlog is replayed.
-MAX_FILE_AGE = "3650d"
+from kindling.sources.files import relative_path
+
+# Files can land with any modification time (restored archives keep theirs), so
+# none may count as too old: this is longer than the whole range of file times.
+MAX_FILE_AGE = "1000000d"
 
 
 def _file_options(max_files: int | None) -> dict[str, str]:
@@ -17,15 +18,6 @@ def _file_options(max_files: int | None) -> dict[str, str]:
     return options
 
 
-def relative_path(folder: str) -> F.Column:
-    """Path of the file a row came from, relative to the watched ``folder``."""
-    prefix = folder.rstrip("/") + "/"
-    if prefix.startswith("/"):
-        prefix = "file:" + prefix
-    path = F.col("_metadata.file_path")
-    return F.when(path.startswith(prefix), F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})")).otherwise(path)
-
-
 def line_files(
     spark: SparkSession, folder: str, max_files: int | None = None, line_sep: str = "\n"
 ) -> DataFrame:
@@ -37,7 +29,7 @@ def line_files(
     """
     reader = spark.readStream.options(**_file_options(max_files)).schema("value string")
     stream = reader.text(folder, lineSep=line_sep)
-    return stream.select(relative_path(folder).alias("file"), "value")
+    return stream.select(relative_path(spark, folder).alias("file"), "value")
 
 
 def table_files(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:

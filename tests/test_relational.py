@@ -24,7 +24,7 @@ def people(spark):
     # people and cities from the snippet sample, widened with a second age,
     # a null height, a null name and a repeated city key
     return spark.createDataFrame(
-        [("Alice", 5, 80), ("Bob", 5, 80), ("Charlie", 5, 80), ("Dana", 7, None), (None, 7, 90)],
+        [("Amina", 5, 80), ("Bruno", 5, 80), ("Chen", 5, 80), ("Dana", 7, None), (None, 7, 90)],
         "name string, age long, height long",
     )
 
@@ -32,7 +32,7 @@ def people(spark):
 @pytest.fixture()
 def cities(spark):
     return spark.createDataFrame(
-        [("Alice", "NY"), ("Bob", "SF"), ("Bob", "LA"), (None, "X")], "name string, city string"
+        [("Amina", "Lima"), ("Bruno", "Oslo"), ("Bruno", "Graz"), (None, "X")], "name string, city string"
     )
 
 
@@ -43,17 +43,17 @@ def test_group_average_ignores_nulls(people):
 
 def test_inner_semi_and_anti_joins(people, cities):
     joined = sorted(tuple(r) for r in people.join(cities, "name", "inner").collect())
-    assert joined == [("Alice", 5, 80, "NY"), ("Bob", 5, 80, "LA"), ("Bob", 5, 80, "SF")]
-    assert sorted(r.name for r in people.join(cities, "name", "left_semi").collect()) == ["Alice", "Bob"]
+    assert joined == [("Amina", 5, 80, "Lima"), ("Bruno", 5, 80, "Graz"), ("Bruno", 5, 80, "Oslo")]
+    assert sorted(r.name for r in people.join(cities, "name", "left_semi").collect()) == ["Amina", "Bruno"]
     anti = people.join(cities, "name", "left_anti").collect()
-    assert sorted((r.name or "") for r in anti) == ["", "Charlie", "Dana"]
+    assert sorted((r.name or "") for r in anti) == ["", "Chen", "Dana"]
 
 
 def test_city_pairs_never_match_null_names(spark, cities):
     uploads = spark.createDataFrame(
-        [("Bob", "1", "2"), (None, "3", "4"), ("bob", "5", "6")], "name string, age string, height string"
+        [("Bruno", "1", "2"), (None, "3", "4"), ("bruno", "5", "6")], "name string, age string, height string"
     )
-    assert sorted(r.city for r in city_pairs(uploads, cities).collect()) == ["LA", "SF"]
+    assert sorted(r.city for r in city_pairs(uploads, cities).collect()) == ["Graz", "Oslo"]
 
 
 def test_integer_text_rule(spark):

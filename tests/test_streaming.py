@@ -212,3 +212,28 @@ def test_bounded_redelivery_state_drops_copies(spark, scratch):
         spark, watch, f"{scratch}/e", f"{scratch}/ec", max_files=1, redelivery_bound="1 hour"
     )
     assert sorted((r.seq, r.payload) for r in ingested.collect()) == [(0, "a"), (1, "x"), (2, "y")]
+
+
+def test_files_with_old_modification_times_are_read_once(spark, scratch):
+    import os
+
+    from kindling.streaming.lines import file_lines
+
+    watched = os.path.join(scratch, "in")
+    os.makedirs(watched)
+
+    def land(name: str, time: int) -> None:
+        with open(os.path.join(watched, name), "w") as out:
+            out.write(name)
+        os.utime(os.path.join(watched, name), (time, time))
+
+    def read() -> list[str]:
+        lines = file_lines(spark, watched, os.path.join(scratch, "out"), os.path.join(scratch, "progress"))
+        return sorted(r.value for r in lines.collect())
+
+    land("new", 1_800_000_000)
+    assert read() == ["new"]
+    land("oldest", 1)
+    land("old", 1_280_000_000)
+    assert read() == ["new", "old", "oldest"]
+    assert read() == ["new", "old", "oldest"]

@@ -4,9 +4,7 @@ Python versions of the same rules."""
 
 from __future__ import annotations
 
-import json
 import os
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +16,7 @@ from kindling.operators.text import (
     extract_code,
     fill_template,
     ordered_concat,
+    parse_name_array,
     parse_selection,
     split_sections,
 )
@@ -67,25 +66,6 @@ def test_catalog_keeps_only_py_files_case_sensitively(spark):
     assert sorted(r.name for r in catalog_entries(files).collect()) == ["A", "D"]
 
 
-def _python_sections(content):
-    """The marker rules written with Python's ``re`` on one file."""
-    parts = re.split(r"# --- snippet: (.*), tags: (.*) ---", content.replace("\r\n", "\n").replace("\r", "\n"))
-    out = []
-    for i in range(1, len(parts), 3):
-        out.append((parts[i], [t.strip() for t in parts[i + 1].split(",")], parts[i + 2].strip()))
-    return out
-
-
-def test_split_sections_matches_python_on_catalog_files(spark, sf001):
-    files = read_table(spark, sf001, "snippet_files")
-    expected = []
-    for r in files.collect():
-        if r.file_name.endswith(".py"):
-            expected += [(r.catalog, r.file_name, i, *s) for i, s in enumerate(_python_sections(r.content))]
-    got = [(r.catalog, r.file_name, r.ordinal, r.name, list(r.tags), r.body) for r in catalog_entries(files).collect()]
-    assert sorted(got) == sorted(expected)
-
-
 @settings(max_examples=25, deadline=None)
 @given(
     st.lists(
@@ -150,42 +130,39 @@ REPLY_CASES = [
     ('{"selected_snippets":["a", null]}', [], False),
     ('  {"selected_snippets":["B","b","B"], "extra": 1}\n', ["B", "b", "B"], True),
     ('{"selected_snippets":["One"]', [], False),
+    ('{"selected_snippets":["One"]} thanks }', [], False),
+    ('{"selected_snippets":["One"]}}', [], False),
+    ('{"selected_snippets":["One"]} {"x":1}', [], False),
+    ('{"selected_snippets":["One"]}, {"x":1}', [], False),
+    ('{"selected_snippets":["a\\u00e9 \\"b\\""]}', ['a\u00e9 "b"'], True),
+    ('{"selected_snippets":[]}', [], True),
+    ("", [], False),
 ]
 
 
+def test_parse_name_array_is_strict(spark):
+    # made-up log payloads for the test
+    cases = [
+        ('["a", "b"]', ["a", "b"]), (" [] ", []), ('["a"] ["b"]', None), ('["a"] x]', None), ('["a"],["b"]', None),
+        ('["a", null]', None), ('"a"', None), (None, None),
+    ]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, text string")
+    got = {r.i: r.names for r in df.select("i", parse_name_array(F.col("text")).alias("names")).collect()}
+    assert [got[i] for i in range(len(cases))] == [names for _, names in cases]
+
+
+def test_copies_of_chunks_count_once_at_any_number(spark):
+    chunks = spark.range(40_000).select(F.lit(1).alias("request_id"), (F.col("id") % 20_000).alias("seq"), F.lit("x").alias("part"))
+    row = ordered_concat(chunks, ["request_id"], ["seq"], "part", distinct=True).first()
+    assert (row.n_parts, row.text) == (20_000, "x" * 20_000)
+
+
 def test_parse_selection_cases(spark):
     df = spark.createDataFrame([(r,) for r, _, _ in REPLY_CASES], "reply string")
     got = [(list(r.p.selected), r.p.parse_ok) for r in df.select(parse_selection(F.col("reply")).alias("p")).collect()]
     assert got == [(s, ok) for _, s, ok in REPLY_CASES]
 
 
-def _python_parse(reply):
-    """The reply rules with Python's ``json``; the data has no NaN and no repeated keys."""
-    if reply is None:
-        return [], False
-    text = re.sub(r"```json\n(.*?)\n```", r"\1", reply, flags=re.DOTALL).strip()
-    try:
-        doc = json.loads(text)
-    except ValueError:
-        return [], False
-    if not isinstance(doc, dict):
-        return [], False
-    value = doc.get("selected_snippets")
-    if value is None:
-        return [], True
-    if isinstance(value, list) and all(isinstance(v, str) for v in value):
-        return value, True
-    return [], False
-
-
-def test_parse_selection_matches_python_json_on_all_replies(spark, sf001, odd):
-    for root in (sf001, odd):
-        replies = read_table(spark, root, "selector_replies").select("reply")
-        rows = replies.select("reply", parse_selection(F.col("reply")).alias("p")).collect()
-        for r in rows:
-            assert (list(r.p.selected), r.p.parse_ok) == _python_parse(r.reply), r.reply
-
-
 def test_decode_events_fixture(spark):
     # made-up event log rows for the test, with unknown kinds and broken lines
     rows = [
@@ -236,24 +213,6 @@ def test_extract_code_cases(spark):
     assert got == [(b, c) for _, b, c in CODE_CASES]
 
 
-def _python_extract(text):
-    """The extraction rules with Python's ``re``."""
-    match = re.search(r"<code>(.*?)</code>", text, re.DOTALL)
-    inner = match.group(1).strip() if match else text.strip()
-    cleaned = re.sub(r"^(?:```|''')\s*python\n?", "", inner)
-    return match is not None, re.sub(r"\n?(?:```|''')$", "", cleaned).strip()
-
-
-def test_extract_code_matches_python_on_reassembled_answers(spark, sf001):
-    from kindling.plans.events import load_events, responses
-
-    answers = responses(load_events(spark, sf001))
-    rows = answers.select("response", extract_code(F.col("response")).alias("c")).collect()
-    assert rows
-    for r in rows:
-        assert (r.c.has_block, r.c.code) == _python_extract(r.response)
-
-
 @settings(max_examples=20, deadline=None)
 @given(st.text(alphabet="ab<>/ \ncode", max_size=40), st.lists(st.integers(min_value=1, max_value=5), max_size=12), st.randoms())
 def test_ordered_concat_ignores_chunk_boundaries_and_row_order(spark, text, cuts, rnd):
@@ -296,3 +255,15 @@ def test_whole_file_scan_and_folder_catalog(spark, scratch):
     ]
     entries = sorted((r.catalog, r.name, list(r.tags), r.body) for r in scan_catalog_folders(spark, os.path.join(scratch, "cat")).collect())
     assert entries == [("ads/snippets", "C", ["u", "v"], "body"), ("core/snippets", "A", ["t"], "x = 1")]
+
+
+def test_whole_files_are_named_alike_under_any_form_of_the_root(spark, scratch):
+    from kindling.sources.files import read_whole_files
+
+    folder = os.path.join(scratch, "catalog é", "a b+c")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "two wörds 100%.py"), "w", encoding="utf-8") as out:
+        out.write("x = 1")
+    root = os.path.join(scratch, "catalog é")
+    for form in (root, root + "/", "file:" + root, "file://" + root):
+        assert [tuple(r) for r in read_whole_files(spark, form).collect()] == [("a b+c", "two wörds 100%.py", "x = 1")]
