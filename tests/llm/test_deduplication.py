@@ -111,6 +111,16 @@ def test_passages_are_found_with_edits_and_cut_out(spark):
     assert without_passages(docs, found).columns == docs.columns
 
 
+def test_passages_end_at_words_where_sources_change(spark):
+    rnd = random.Random(6)
+    words = ["".join(rnd.choices("éßñ", k=9)) for _ in range(400)]
+    texts = {1: " ".join(words[:200]), 2: "x " + " ".join(words), 3: "y " + " ".join(words)}
+    found = repeated_passages(_table(spark, texts)).collect()
+    assert {r.doc_id for r in found} == {2, 3}
+    for r in found:
+        assert set(texts[r.doc_id].encode()[r.start : r.stop].decode().split()) <= set(words)
+
+
 def test_chains_keep_the_order_of_both_texts():
     import numpy as np
 
