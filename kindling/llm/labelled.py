@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kindling.llm.grouping import sent_if_small
 from kindling.llm.textblocks import text_blocks
 
 #: Gives the term numbers of a block of texts, repeats included, and where each text's begin.
@@ -25,7 +26,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str, folds: int, h
     known = labels.where(F.col(label).isin(0, 1))
     if held_out is not None:
         known = known.where(fold("doc_id", folds) != held_out)
-    return docs.join(known.select("doc_id", F.col(label).cast("int").alias("label")), "doc_id")
+    return docs.join(sent_if_small(known.select("doc_id", F.col(label).cast("int").alias("label"))), "doc_id")
 
 
 def class_counts(rows: DataFrame, terms: Terms, n_terms: int) -> np.ndarray:
@@ -62,7 +63,7 @@ def sampled_terms(
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     ids = rows.select("doc_id", "label")
     chosen = [ids.where(F.col("label") == k).orderBy(*order).limit(most // 2).select("doc_id") for k in (0, 1)]
-    sample = rows.join(chosen[0].unionByName(chosen[1]).distinct(), "doc_id")
+    sample = rows.join(F.broadcast(chosen[0].unionByName(chosen[1]).distinct()), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
