@@ -91,6 +91,7 @@ def ordered_concat(
     separator: str = "",
     alias: str = "text",
     distinct: bool = False,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Concatenate ``value`` per group of ``keys`` in ascending ``order``.
 
@@ -99,11 +100,14 @@ def ordered_concat(
     de-duplicating shuffle.  The group is gathered into one row, so ``keys``
     must identify a bounded unit (one request, one catalog), never the whole
     table.  Partial aggregation collects on the map side before the shuffle.
-    ``n_parts`` is the number of parts joined.
+    ``n_parts`` is the number of parts joined.  With ``keep_empty``, groups
+    that hold only null values stay, with an empty text and 0 parts.
     """
     gather = F.collect_set if distinct else F.collect_list
-    parts = gather(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    grouped = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.array_sort(parts).alias("_parts"))
+    present = F.col(value).isNotNull()
+    parts = gather(F.when(present, F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    rows = df if keep_empty else df.where(present)
+    grouped = rows.groupBy(*keys).agg(F.array_sort(parts).alias("_parts"))
     return grouped.select(
         *keys,
         F.array_join(F.transform("_parts", lambda x: x["_v"]), separator).alias(alias),
@@ -134,6 +138,11 @@ def fill_template(template: str, *values: Column) -> Column:
     return F.concat(*pieces)
 
 
+def escape_cdata(text: Column) -> Column:
+    """Keep ``]]>`` in ``text`` from ending the CDATA section around it: the section is closed and reopened inside."""
+    return F.replace(text, F.lit("]]>"), F.lit("]]]]><![CDATA[>"))
+
+
 def _strict_json(text: Column) -> Column:
     """The JSON value that ``text`` consists of, as a variant; null if anything else stands before or after it.
 

@@ -35,6 +35,9 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
 }
 
+# Keys that a task folds in memory before it passes them on.
+HELD_KEYS = 100_000
+
 
 def map_values(
     df: DataFrame, col: str, fn: Callable[[Any], Any], return_type: str, out: str | None = None
@@ -89,6 +92,9 @@ def reduce_by_key(
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[Any, list[Any]] = {}
         for batch in batches:
+            if len(acc) > HELD_KEYS:
+                yield folded(acc)
+                acc = {}
             for v in batch.column(col).to_pylist():
                 if not keep(v):
                     continue
@@ -99,10 +105,13 @@ def reduce_by_key(
                 else:
                     acc[k] = [x, 1]
         if acc:
-            yield pa.RecordBatch.from_pydict(
-                {"key": list(acc), "value": [a[0] for a in acc.values()], "count": [a[1] for a in acc.values()]},
-                schema=arrow_schema,
-            )
+            yield folded(acc)
+
+    def folded(acc: dict[Any, list[Any]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"key": list(acc), "value": [a[0] for a in acc.values()], "count": [a[1] for a in acc.values()]},
+            schema=arrow_schema,
+        )
 
     def fold_key(group: pa.Table) -> pa.Table:
         value = functools.reduce(combine, group.column("value").to_pylist())

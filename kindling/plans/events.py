@@ -134,6 +134,38 @@ def session_event_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def session_hourly_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour: the session with the most events and its share of all events, to size salting."""
+    counts = session_event_counts(spark, root)
+    top = F.max(F.struct("n_events", "session_id"))
+    return counts.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.sum("n_events").alias("n_events"), top.alias("_top")
+    ).select(
+        "hour",
+        "n_sessions",
+        "n_events",
+        F.col("_top.session_id").alias("top_session_id"),
+        F.col("_top.n_events").alias("top_events"),
+        (F.col("_top.n_events") / F.col("n_events")).alias("top_share"),
+    )
+
+
+def redelivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of first delivery: events, those delivered again, and the longest time until then.
+
+    The longest delay is how long a stream must remember events to drop all repeats.
+    """
+    deliveries = read_table(spark, root, "event_deliveries").groupBy("request_id", "seq")
+    events = deliveries.agg(F.min("delivered_at").alias("first"), F.max("delivered_at").alias("last"))
+    seconds = (F.unix_micros("last") - F.unix_micros("first")) / 1e6
+    again = F.col("last") > F.col("first")
+    return events.groupBy(utc_day("first").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(again, 1)).alias("n_redelivered"),
+        F.max(F.when(again, seconds)).alias("max_seconds"),
+    )
+
+
 def account_code_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day of submission: requests, requests with code and code size."""
     reqs = load_requests(spark, root).select("request_id", "account", utc_day("submitted_at").alias("day"))

@@ -111,3 +111,14 @@ def mutual_friends(spark: SparkSession, root: str) -> DataFrame:
     return friends.join(back, ["src", "dst"]).groupBy(F.col("src").alias("id")).agg(
         F.count(F.lit(1)).alias("n_mutual_friends")
     )
+
+
+def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that someone's followed accounts follow, with the number of those; known accounts are left out."""
+    edges = load_graph(spark, root).edges.where("src <> dst")
+    follows = edges.where("relationship = 'follow'").select("src", "dst").distinct()
+    first = follows.select(F.col("src").alias("id"), F.col("dst").alias("via"))
+    second = follows.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    counts = first.join(second, "via").where("id <> suggested_id").groupBy("id", "suggested_id")
+    known = edges.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id"))
+    return counts.agg(F.count(F.lit(1)).alias("n_via")).join(known, ["id", "suggested_id"], "left_anti")

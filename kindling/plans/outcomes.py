@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kindling.functions.text import utc_day
 from kindling.plans.catalog import load_catalog
 from kindling.plans.events import extracted_code, load_event_copies
-from kindling.plans.requests import contexts, final_selections, first_submissions
+from kindling.plans.requests import final_selections, first_submissions, with_entry_counts
 from kindling.session import run_folder
 from kindling.sources.parquet import write_parquet
 from kindling.sources.tables import read_table
@@ -27,15 +27,8 @@ def outcomes(requests: DataFrame, replies: DataFrame, events: DataFrame, entries
     The first submission time is kept as ``submitted_at`` for reports.
     """
     first = first_submissions(requests).select("request_id", "session_id", "catalog", "mode", "submitted_at")
-    chosen = final_selections(first, replies)
-    bundled = contexts(first, chosen, entries).select("request_id", "n_snippets")
-    code = extracted_code(events)
-    return (
-        first.join(chosen, "request_id", "left")
-        .join(bundled, "request_id", "left")
-        .join(code, "request_id", "left")
-        .select(*OUTCOME_COLUMNS, "submitted_at")
-    )
+    chosen = final_selections(first, replies).join(extracted_code(events), "request_id", "left")
+    return with_entry_counts(chosen, entries).select(*OUTCOME_COLUMNS, "submitted_at")
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kindling.functions.text import unicode_strip, utc_day
 from kindling.operators.relational import selected_first
-from kindling.operators.text import fill_template, ordered_concat, parse_selection
+from kindling.operators.text import escape_cdata, fill_template, ordered_concat, parse_selection
 from kindling.plans.catalog import listings, load_catalog
 from kindling.session import run_folder
 from kindling.sources.parquet import write_parquet
@@ -23,6 +23,7 @@ from kindling.sources.tables import read_table
 # catalog listing (selection) or the bundled snippet context (generation).
 SELECTION_TEMPLATE = "REQUEST:\n{}\nCATALOG:\n{}"
 GENERATION_TEMPLATE = "REQUEST:\n{}\nSNIPPETS:\n{}"
+CDATA_TEMPLATE = "<request><![CDATA[{}]]></request>\n{}"
 
 REQUEST_COLUMNS = ["session_id", "account", "catalog", "mode", "request_text"]
 
@@ -85,7 +86,7 @@ def selection_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def final_selections(ids: DataFrame, replies: DataFrame) -> DataFrame:
-    """One row per request id of ``ids``: attempts, and the selection of its latest reply.
+    """The rows of ``ids`` with their attempts and the selection of their latest reply.
 
     ``ids`` holds each request id once (typically an aggregate by request id,
     so the join below needs no further shuffle of it).  The latest reply is
@@ -99,8 +100,8 @@ def final_selections(ids: DataFrame, replies: DataFrame) -> DataFrame:
         F.countDistinct("attempt").alias("attempts"),
         F.max(F.struct("attempt", "received_at", "parse_ok", "selected")).alias("_last"),
     )
-    return ids.select("request_id").join(latest, "request_id", "left").select(
-        "request_id",
+    return ids.join(latest, "request_id", "left").select(
+        *ids.columns,
         F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
         F.coalesce(F.col("_last.selected"), F.array().cast("array<string>")).alias("selected"),
         F.coalesce(F.col("_last.parse_ok"), F.lit(False)).alias("parse_ok"),
@@ -108,8 +109,9 @@ def final_selections(ids: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def load_selections(spark: SparkSession, root: str) -> DataFrame:
-    """Final selections of the first submissions (shares their aggregation by request id)."""
-    return final_selections(load_requests(spark, root), read_table(spark, root, "selector_replies"))
+    """Request id, catalog and final selection of every first submission."""
+    ids = load_requests(spark, root).select("request_id", "catalog")
+    return final_selections(ids, read_table(spark, root, "selector_replies"))
 
 
 def request_selection(spark: SparkSession, root: str) -> DataFrame:
@@ -128,33 +130,38 @@ def selection_prompts(spark: SparkSession, root: str, template: str = SELECTION_
     return write_parquet(prompts, f"{run_folder(spark, 'selection_prompts')}/prompts", mode="overwrite")
 
 
-def contexts(requests: DataFrame, selections: DataFrame, entries: DataFrame) -> DataFrame:
+def contexts(selections: DataFrame, entries: DataFrame, escape: bool = False) -> DataFrame:
     """Per request: the bundled bodies of its selected catalog entries and their count.
 
+    ``selections`` has ``request_id, catalog, selected``, one row per request.
     Selected names are made distinct per request before the join, so unknown
     and repeated names have no effect; each entry appears as
     ``<snippet name="NAME"><![CDATA[`` LF body LF ``]]></snippet>`` in
     catalog order, joined by LF.  Requests with nothing selected get an empty
-    context and 0.
+    context and 0.  With ``escape``, a ``]]>`` in a body doesn't end its section.
     """
-    picked = selections.select("request_id", F.explode(F.array_distinct("selected")).alias("name"))
-    picked = picked.join(requests.select("request_id", "catalog"), "request_id")
-    block = F.concat(
-        F.lit('<snippet name="'), F.col("name"), F.lit('"><![CDATA[\n'), F.col("body"), F.lit("\n]]></snippet>")
-    )
-    included = picked.join(entries.select("catalog", "name", "file_name", "ordinal", "body"), ["catalog", "name"])
+    picked = selections.select("request_id", "catalog", F.explode_outer(F.array_distinct("selected")).alias("name"))
+    body = escape_cdata(F.col("body")) if escape else F.col("body")
+    block = F.concat(F.lit('<snippet name="'), F.col("name"), F.lit('"><![CDATA[\n'), body, F.lit("\n]]></snippet>"))
+    blocks = entries.select("catalog", "name", "file_name", "ordinal", block.alias("block"))
     bundled = ordered_concat(
-        included.withColumn("block", block), ["request_id"], ["file_name", "ordinal"], "block", "\n", alias="context"
+        picked.join(blocks, ["catalog", "name"], "left"),
+        ["request_id"], ["file_name", "ordinal"], "block", "\n", alias="context", keep_empty=True,
     )
-    return requests.select("request_id").join(bundled, "request_id", "left").select(
-        "request_id",
-        F.coalesce("n_parts", F.lit(0)).cast("int").alias("n_snippets"),
-        F.coalesce("context", F.lit("")).alias("context"),
+    return bundled.select("request_id", F.col("n_parts").cast("int").alias("n_snippets"), "context")
+
+
+def with_entry_counts(selections: DataFrame, entries: DataFrame) -> DataFrame:
+    """``selections`` with ``n_snippets``: how many catalog entries their names match.  Reads no bodies."""
+    names = entries.groupBy("catalog").agg(F.collect_list("name").alias("_names"))
+    matched = F.filter("_names", lambda name: F.array_contains("selected", name))
+    return selections.join(names, "catalog", "left").select(
+        *selections.columns, F.when(F.col("_names").isNull(), 0).otherwise(F.size(matched)).alias("n_snippets")
     )
 
 
-def load_contexts(spark: SparkSession, root: str) -> DataFrame:
-    return contexts(load_requests(spark, root), load_selections(spark, root), load_catalog(spark, root))
+def load_contexts(spark: SparkSession, root: str, escape: bool = False) -> DataFrame:
+    return contexts(load_selections(spark, root), load_catalog(spark, root), escape)
 
 
 def generation_context(spark: SparkSession, root: str) -> DataFrame:
@@ -162,19 +169,30 @@ def generation_context(spark: SparkSession, root: str) -> DataFrame:
     return load_contexts(spark, root)
 
 
-def generation_prompts(spark: SparkSession, root: str, template: str = GENERATION_TEMPLATE) -> DataFrame:
-    """Write, per request, the code-generation prompt: request text and snippet context."""
+def generation_prompts(
+    spark: SparkSession, root: str, template: str = GENERATION_TEMPLATE, escape: bool = False
+) -> DataFrame:
+    """Write, per request, the code-generation prompt: request text and snippet context.
+
+    Both go in verbatim; with ``escape``, a ``]]>`` in them doesn't end the
+    CDATA section that the template or the context puts around them.
+    """
     reqs = load_requests(spark, root).select("request_id", "request_text")
-    prompts = reqs.join(load_contexts(spark, root), "request_id", "left").select(
-        "request_id", fill_template(template, F.col("request_text"), F.col("context")).alias("prompt")
+    text = escape_cdata(F.col("request_text")) if escape else F.col("request_text")
+    prompts = reqs.join(load_contexts(spark, root, escape), "request_id", "left").select(
+        "request_id", fill_template(template, text, F.col("context")).alias("prompt")
     )
     return write_parquet(prompts, f"{run_folder(spark, 'generation_prompts')}/prompts", mode="overwrite")
 
 
+def escaped_prompts(spark: SparkSession, root: str) -> DataFrame:
+    """Code-generation prompts whose request text and snippet bodies each stay inside their CDATA section."""
+    return generation_prompts(spark, root, CDATA_TEMPLATE, escape=True)
+
+
 def sidebar_order(spark: SparkSession, root: str) -> DataFrame:
     """Each request's catalog entries, selected ones first, both groups by name, numbered from 1."""
-    reqs = load_requests(spark, root).select("request_id", "catalog")
-    chosen = reqs.join(load_selections(spark, root).select("request_id", "selected"), "request_id")
+    chosen = load_selections(spark, root).select("request_id", "catalog", "selected")
     entries = load_catalog(spark, root).select("catalog", "name", "file_name", "ordinal")
     rows = chosen.join(entries, "catalog")
     numbered = selected_first(
@@ -185,9 +203,8 @@ def sidebar_order(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog and entry name: how many distinct requests selected it (0 if none)."""
-    reqs = load_requests(spark, root).select("request_id", "catalog")
-    picked = load_selections(spark, root).select("request_id", F.explode(F.array_distinct("selected")).alias("name"))
-    counts = picked.join(reqs, "request_id").groupBy("catalog", "name").agg(F.count(F.lit(1)).alias("n_requests"))
+    picked = load_selections(spark, root).select("catalog", F.explode(F.array_distinct("selected")).alias("name"))
+    counts = picked.groupBy("catalog", "name").agg(F.count(F.lit(1)).alias("n_requests"))
     names = load_catalog(spark, root).select("catalog", "name").distinct()
     return names.join(counts, ["catalog", "name"], "left").select(
         "catalog", "name", F.coalesce("n_requests", F.lit(0)).cast("long").alias("n_requests")
@@ -196,15 +213,10 @@ def selection_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def unknown_selections(spark: SparkSession, root: str) -> DataFrame:
     """Selected names that match no entry of the request's catalog, with how often they were selected."""
-    reqs = load_requests(spark, root).select("request_id", "catalog")
-    picked = load_selections(spark, root).select("request_id", F.explode("selected").alias("name"))
-    counted = picked.groupBy("request_id", "name").agg(F.count(F.lit(1)).cast("int").alias("n_times"))
+    picked = load_selections(spark, root).select("request_id", "catalog", F.explode("selected").alias("name"))
+    counted = picked.groupBy("request_id", "catalog", "name").agg(F.count(F.lit(1)).cast("int").alias("n_times"))
     names = load_catalog(spark, root).select("catalog", "name").distinct()
-    return (
-        counted.join(reqs, "request_id")
-        .join(names, ["catalog", "name"], "left_anti")
-        .select("request_id", "name", "n_times")
-    )
+    return counted.join(names, ["catalog", "name"], "left_anti").select("request_id", "name", "n_times")
 
 
 def reply_parse_rates(spark: SparkSession, root: str) -> DataFrame:

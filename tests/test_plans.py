@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from kindling.plans import catalog, events, graph, numbers, requests, words
+from kindling.plans import catalog, events, graph, numbers, outcomes, requests, words
 from kindling.plans.events import load_code
 
 
@@ -56,6 +56,15 @@ def test_python_functions_run_in_arrow_batches(spark, sf001):
     assert "MapInArrow" in plan and "FlatMapGroupsInArrow" in plan
 
 
+@pytest.mark.parametrize(
+    "job", [requests.generation_context, requests.sidebar_order, outcomes.request_funnel], ids=lambda f: f.__name__
+)
+def test_requests_are_scanned_once(spark, sf001, job):
+    scans = [line for line in _plan(job(spark, sf001)).splitlines() if "FileScan parquet" in line]
+    assert sum("submitted_at" in line for line in scans) == 1
+    assert not any("request_id" in line and "catalog" in line and "submitted_at" not in line for line in scans)
+
+
 def test_page_rank_lineage_is_cut(spark, sf001):
     plan = _plan(graph.page_rank(spark, sf001))
     assert plan.count("Join") <= 1

@@ -5,6 +5,7 @@ Python versions of the same rules."""
 from __future__ import annotations
 
 import os
+from xml.etree import ElementTree
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,7 +22,7 @@ from kindling.operators.text import (
     split_sections,
 )
 from kindling.plans.catalog import catalog_entries, listings
-from kindling.plans.requests import contexts
+from kindling.plans.requests import contexts, with_entry_counts
 from kindling.sources.tables import read_table
 
 FENCE = "```"
@@ -98,14 +99,28 @@ def test_listing_lines(spark):
 
 def test_context_bundle_in_catalog_order_ignoring_unknown_and_repeats(spark):
     entries = _fixture_catalog(spark)
-    requests = spark.createDataFrame([(1, "cat"), (2, "cat")], "request_id long, catalog string")
+    catalog = entries.first().catalog
     selections = spark.createDataFrame(
-        [(1, ["Two", "Missing", "One", "Two"]), (2, [])], "request_id long, selected array<string>"
+        [(1, catalog, ["Two", "Missing", "One", "Two"]), (2, catalog, []), (3, "other", ["One"])],
+        "request_id long, catalog string, selected array<string>",
     )
-    got = {r.request_id: (r.n_snippets, r.context) for r in contexts(requests, selections, entries).collect()}
+    got = {r.request_id: (r.n_snippets, r.context) for r in contexts(selections, entries).collect()}
+    counts = {r.request_id: r.n_snippets for r in with_entry_counts(selections, entries).collect()}
     one = '<snippet name="One"><![CDATA[\na = 1\n]]></snippet>'
     two = '<snippet name="Two"><![CDATA[\nb = 2\n]]></snippet>'
-    assert got == {1: (2, one + "\n" + two), 2: (0, "")}
+    assert got == {1: (2, one + "\n" + two), 2: (0, ""), 3: (0, "")}
+    assert counts == {1: 2, 2: 0, 3: 0}
+
+
+def test_escaped_bodies_stay_in_their_section(spark):
+    # a made-up snippet whose text would end its CDATA section
+    entries = spark.createDataFrame(
+        [("c", "One", "f.py", 0, "a[b[0]]>1")], "catalog string, name string, file_name string, ordinal int, body string"
+    )
+    selections = spark.createDataFrame([(1, "c", ["One"])], "request_id long, catalog string, selected array<string>")
+    plain, escaped = (contexts(selections, entries, escape).first().context for escape in (False, True))
+    assert plain == '<snippet name="One"><![CDATA[\na[b[0]]>1\n]]></snippet>'
+    assert ElementTree.fromstring(escaped).text == "\na[b[0]]>1\n"
 
 
 def test_fill_template_is_verbatim_and_single_pass(spark):
