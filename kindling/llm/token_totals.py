@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kindling.llm.grouping import written
 from kindling.llm.tokens import load_encoding, tokenizer_file
 from kindling.session import run_folder, ship_package
 
@@ -69,7 +70,7 @@ class TokenTotals:
             return
         names = [field.split()[0] for field in ENTRY.split(", ")]
         new = changes.groupBy("doc_id", "tokenizer").agg(F.max(F.struct("n_tokens", "source", "lang")).alias("c"))
-        new = new.select("doc_id", "c.source", "c.lang", "tokenizer", "c.n_tokens")
+        new = written(new.select("doc_id", "c.source", "c.lang", "tokenizer", "c.n_tokens"))
         old = self._read("journal", f"{ENTRY}, sign int", before=batch)
         old = old.groupBy(*names).agg(F.sum("sign").alias("n")).where("n > 0").join(
             new.select("doc_id", "tokenizer"), ["doc_id", "tokenizer"], "left_semi"
