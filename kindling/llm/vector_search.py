@@ -18,7 +18,7 @@ from kindling.llm.grouping import map_groups
 from kindling.session import ship_package
 
 #: Vectors and queries that meet in one task.
-BLOCK, QUERY_GROUP = 4096, 512
+BLOCK, QUERY_GROUP = 4096, 4096
 
 
 class ImpactIndex:
