@@ -3,7 +3,7 @@ degrees, edge weights, PageRank, top accounts and two-way motifs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kindling.operators.graph import Graph
@@ -19,6 +19,9 @@ RELATIONSHIP_LABELS = [("follow", "one-way"), ("friend", "mutual")]
 # The two-way motif: an edge from a to b and an edge back from b to a.
 MUTUAL_PATTERN = [("a", "e", "b"), ("b", "e2", "a")]
 
+# Relative difference up to which two ranks count as equal.
+TIED = 1e-9
+
 
 def load_graph(spark: SparkSession, root: str) -> Graph:
     graph, _, _ = Graph.build(read_table(spark, root, "graph_vertices"), read_table(spark, root, "graph_edges"))
@@ -73,13 +76,21 @@ def page_rank(spark: SparkSession, root: str) -> DataFrame:
 def top_ranked_accounts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-ranked vertices with their names; ties go to the smaller id.
 
-    Ranks that differ only by rounding (about 1e-9 relative, e.g. vertices in
-    symmetric positions whose sums were added in another order) count as
-    tied: the order compares the logarithm rounded to nine decimals first.
+    Neighbouring ranks within ``TIED`` of each other, such as those of vertices in
+    symmetric positions whose sums were added in another order, count as tied.
     """
     graph = load_graph(spark, root)
-    level = F.round(F.log(F.col("pagerank")), 9)
-    best = top_k(graph.page_rank(reset=0.15, iterations=10), k, [level.desc(), F.col("id")])
+    ranks = graph.page_rank(reset=0.15, iterations=10)
+    rank = F.col("pagerank")
+    last = F.lit(ranks.orderBy(rank.desc()).limit(k).agg(F.min(rank)).first()[0])
+    # fewer than k vertices rank clearly above the last place; of those tied for it, k are enough
+    above = ranks.where(rank > last * (1 + TIED))
+    tied = ranks.where(rank.between(last * (1 - TIED), last * (1 + TIED))).orderBy("id").limit(k)
+    by_rank = Window.orderBy(rank.desc())
+    lower = (F.lag(rank).over(by_rank) > rank * (1 + TIED)).cast("int")
+    few = above.unionByName(tied).withColumn("_lower", F.coalesce(lower, F.lit(0)))
+    few = few.withColumn("_level", F.sum("_lower").over(by_rank))
+    best = top_k(few, k, [F.col("_level"), F.col("id")])
     return best.join(graph.vertices.select("id", "name"), "id").select("position", "id", "name", "pagerank")
 
 
