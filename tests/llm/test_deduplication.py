@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+import kindling.llm.near_duplicates as near_duplicate_module
 from kindling.llm.near_duplicates import chunk_variants, near_duplicates
 from kindling.llm.repeated_bytes import remove_repeated_bytes
 from kindling.llm.repeated_passages import chains, repeated_passages, without_passages
@@ -59,6 +61,26 @@ def test_near_duplicates_equal_all_pairs(spark, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+@pytest.mark.parametrize("cells", [1, 200, 10**6])
+def test_buckets_link_alike_however_many_rows_are_compared_at_a_time(monkeypatch, cells):
+    monkeypatch.setattr(near_duplicate_module, "CELLS", cells)
+    rnd = random.Random(cells)
+    sets = []
+    for i in range(90):
+        base = set(sets[rnd.randrange(i)]) if i % 9 and i % 40 else set(rnd.sample(range(900), 20))
+        sets.append(sorted((base - set(rnd.sample(sorted(base), 2))) | set(rnd.sample(range(900), 2))))
+    ids = np.arange(90) * 3
+    group = {i: i for i in range(90)}
+    for _ in range(90):
+        for a in range(90):
+            for b in range(90):
+                if 100 * len({*sets[a]} & {*sets[b]}) >= 75 * len({*sets[a], *sets[b]}):
+                    group[b] = min(group[a], group[b])
+    found, first = near_duplicate_module.linked_in_bucket(ids, [np.array(s, np.uint64) for s in sets], 75)
+    assert dict(zip(found.tolist(), first.tolist())) == {3 * i: 3 * g for i, g in group.items() if g != i}
+    assert 5 < len(found) < 85
+
+
 def test_signatures_within_the_distance_share_a_key():
     variants = chunk_variants(64, 12, 15)
     rnd = random.Random(3)
@@ -122,8 +144,6 @@ def test_passages_end_at_words_where_sources_change(spark):
 
 
 def test_chains_keep_the_order_of_both_texts():
-    import numpy as np
-
     here, there = np.array([0, 10, 20, 500, 510, 30]), np.array([100, 110, 120, 610, 620, 5])
     best = chains(here, there)[0]
     assert best.tolist() == [[0, 100, 21], [500, 610, 11]] or best.tolist() == [[0, 100, 21]]
