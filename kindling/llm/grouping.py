@@ -28,6 +28,12 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(docs: DataFrame, least: int = 1024, bytes_each: int = 32 << 20) -> int:
+    """How many buckets to deal what is found in ``docs`` to, so that each stands for a bounded share of the texts."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(least, -(-total // bytes_each))
+
+
 def map_groups(
     df: DataFrame, keys: list[str], order: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindling.llm.grouping import id_texts, map_groups, written
+from kindling.llm.grouping import bucket_count, id_texts, map_groups, written
 from kindling.llm.textblocks import BYTE_VALUES, INVERSE, mix, powers, text_blocks
 from kindling.session import ship_package
 
@@ -27,7 +27,8 @@ from kindling.session import ship_package
 GRAM = 20
 #: Most strings in a stretch; its start and number of strings share one integer.
 STRETCH = 32
-BUCKETS = 1024
+#: Buckets from here down hold stretches that need no more comparing.
+SETTLED = -1
 _FLUSH = 400_000
 
 
@@ -79,10 +80,12 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return anchors[starts], contexts, text, starts - offsets[text], counts
 
 
-def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
+def shared_stretches(docs: DataFrame, length: int, n_buckets: int) -> DataFrame:
     """Per document with strings that may occur earlier: ``covered`` and ``open`` stretches.
 
     A stretch is coded as its start times ``STRETCH`` plus its number of strings less one.
+    Stretches that a smaller document of the same task also has are settled
+    there, so that of a very common one few copies meet in its bucket.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,25 +104,34 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
 
     def packed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         anchors, contexts, ids, spans = (np.concatenate(c) for c in zip(*held))
-        bucket = anchors % np.uint64(BUCKETS)
+        bucket = (anchors % np.uint64(n_buckets)).astype(np.int64)
+        order = np.argsort(contexts)
+        new = np.diff(contexts[order], prepend=~contexts[order[:1]]) != 0
+        least = np.minimum.reduceat(ids[order], np.flatnonzero(new))
+        settled = order[ids[order] > least[np.cumsum(new) - 1]]
+        bucket[settled] = SETTLED - int(ids[0]) % 2**30
         order = np.argsort(bucket, kind="stable")
-        edges = np.flatnonzero(np.diff(bucket[order], prepend=BUCKETS + 1))
+        edges = np.flatnonzero(np.diff(bucket[order], prepend=n_buckets))
         short = (anchors >> np.uint64(32)).astype("<u4")
         base = int(ids.min())
         kind = "<u4" if int(ids.max()) - base < 1 << 32 else "<u8"
         parts = [short[order], contexts[order], (ids[order] - base).astype(kind), spans[order].astype("<u4")]
         cut = [[part[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(order)))] for part in parts]
+        if len(settled):
+            cut[0][0] = cut[1][0] = b""
         columns = [pa.array(bucket[order][edges].astype(np.int32)), pa.array(np.full(len(edges), base))]
         return pa.RecordBatch.from_arrays([*columns, *(pa.array(c, pa.binary()) for c in cut)], names)
 
     def decide(group: pa.Table) -> pa.Table | None:
         bucket, parts = group.column("bucket")[0].as_py(), []
         for row in group.to_pylist():
-            anchors = np.frombuffer(row["anchors"], "<u4")
-            kind = "<u4" if len(row["ids"]) == 4 * len(anchors) else "<u8"
+            anchors, spans = (np.frombuffer(row[c], "<u4") for c in ("anchors", "spans"))
+            kind = "<u4" if len(row["ids"]) == 4 * len(spans) else "<u8"
             ids = np.frombuffer(row["ids"], kind).astype(np.int64) + row["base"]
-            parts.append((anchors, np.frombuffer(row["contexts"], "<u8"), ids, np.frombuffer(row["spans"], "<u4")))
+            parts.append((anchors, np.frombuffer(row["contexts"], "<u8"), ids, spans))
         anchors, contexts, ids, spans = (np.concatenate(c) for c in zip(*parts))
+        if bucket < 0:
+            return pa.table({"doc_id": ids, "span": spans.astype(np.int64), "anchor": np.full(len(ids), -1)})
         order = np.argsort(anchors, kind="stable")
         _, inverse, times = np.unique(anchors[order], return_inverse=True, return_counts=True)
         order = order[times[inverse] > 1]
@@ -137,7 +149,7 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
         )
         covered = ids > first
         kept = covered | several[of]
-        keys = np.where(covered, -1, anchors.astype(np.int64) * BUCKETS + bucket)
+        keys = np.where(covered, -1, anchors.astype(np.int64) * n_buckets + bucket)
         return pa.table({"doc_id": ids[kept], "span": spans[kept].astype(np.int64), "anchor": keys[kept]})
 
     names = ["bucket", "base", "anchors", "contexts", "ids", "spans"]
@@ -184,7 +196,8 @@ def remove_repeated_bytes(
     """
     ship_package(docs.sparkSession)
     docs = id_texts(docs, id_column, text_column)
-    shared = written(shared_stretches(docs, length))
+    n_buckets = bucket_count(docs)
+    shared = written(shared_stretches(docs, length, n_buckets))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +206,7 @@ def remove_repeated_bytes(
                 raw = text.encode()
                 for span in spans:
                     start, count = divmod(span["span"], STRETCH)
-                    rows.append((span["anchor"] % BUCKETS, doc, span["span"], raw[start : start + count + length]))
+                    rows.append((span["anchor"] % n_buckets, doc, span["span"], raw[start : start + count + length]))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
