@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -98,6 +98,15 @@ def fit_logistic(df: DataFrame, label: str = "label", col: str = "features",
     ).fit(df)
 
 
+def area_under_roc(scored: DataFrame, label: str = "label", col: str = "probability") -> float | None:
+    """Chance that a row of label 1 scores above one of label 0, ties counting half; None without both labels."""
+    if scored.select(label).distinct().limit(2).count() < 2:
+        return None
+    # no bins: every distinct score is a threshold of its own
+    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol=col, numBins=0)
+    return float(evaluator.evaluate(scored))
+
+
 def fit_cluster_pipeline(df: DataFrame, inputs: Sequence[str], k: int = 2, seed: int = 1,
                          scale_features: bool = True) -> PipelineModel:
     """Assemble ``inputs``, scale them (optional) and cluster with k-means, as one pipeline."""

@@ -16,12 +16,15 @@ sends at most one value per partition to its final task.
 from __future__ import annotations
 
 import functools
+import warnings
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from kindling.session import ship_package
 
@@ -122,3 +125,19 @@ def reduce_by_key(
 
     partial = df.select(col).mapInArrow(fold_partition, schema)
     return partial.groupBy("key").applyInArrow(fold_key, schema)
+
+
+@F.pandas_udf(StringType())
+def syntax_error(code: pd.Series) -> pd.Series:
+    """Why a text does not compile as a Python module; null if it does.  The code is never run."""
+
+    def fault(text: str | None) -> str | None:
+        try:
+            compile(text or "", "<code>", "exec", dont_inherit=True)
+        except (SyntaxError, ValueError, OverflowError, RecursionError, MemoryError) as error:
+            return str(error) or type(error).__name__
+        return None
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore")
+        return code.map(fault).astype(object)

@@ -45,6 +45,24 @@ def scan_catalog_folders(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_entries(files)
 
 
+def missed_by_scan(files: DataFrame, scanned: DataFrame, suffix: str = ".py") -> DataFrame:
+    """Files of the whole-file table that a folder scan did not return, or with another text.
+
+    ``scanned`` is what ``read_whole_files`` returns.  Texts are compared by
+    their SHA-256, so that only hashes are shuffled.
+    """
+    expected = files.where(F.col("file_name").endswith(suffix)).select(
+        "file_path",
+        "catalog",
+        F.col("file_name").rlike("^[_.]").alias("hidden"),
+        (F.length("content") == 0).alias("empty"),
+        F.sha2("content", 256).alias("stored"),
+    )
+    seen = scanned.select(F.concat_ws("/", "folder", "file_name").alias("file_path"), F.sha2("content", 256).alias("seen"))
+    missed = expected.join(seen, "file_path", "left").where(~F.col("stored").eqNullSafe(F.col("seen")))
+    return missed.select("file_path", "catalog", "hidden", "empty")
+
+
 def catalog_build(spark: SparkSession, root: str) -> DataFrame:
     """Split the catalog files into entries and write them as the catalog table."""
     path = f"{run_folder(spark, 'catalog')}/entries"

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from kindling.functions.text import code_points, utc_day, utc_hour
 from kindling.operators.text import decode_events, extract_code, ordered_concat, parse_name_array
+from kindling.operators.udf import syntax_error
 from kindling.plans.requests import load_requests, load_selections
-from kindling.session import run_folder
+from kindling.session import run_folder, ship_package
 from kindling.sources.parquet import write_parquet
 from kindling.sources.tables import read_table
 
@@ -88,6 +89,13 @@ def code_extraction(spark: SparkSession, root: str) -> DataFrame:
     return write_parquet(load_code(spark, root), path, mode="overwrite")
 
 
+def code_syntax_check(spark: SparkSession, root: str) -> DataFrame:
+    """Does the final code of each request compile as Python, and if not, why?"""
+    ship_package(spark)
+    checked = load_code(spark, root).select("request_id", syntax_error("code").alias("error"))
+    return checked.select("request_id", F.col("error").isNull().alias("syntax_ok"), "error")
+
+
 def generation_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per request with code: seconds from its first decoded event to its last code chunk."""
     events = load_event_copies(spark, root)

@@ -7,6 +7,7 @@ scales; any feature may be missing, and such rows are set aside.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +93,28 @@ def logistic_regression_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("row_id", ml.as_array("probability")[1].alias("probability"), "prediction")
 
 
+def holdout_classifier_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and AUC of the label classifier, saved and loaded again, on rows it was not trained on.
+
+    Every fifth ``row_id`` is held out.  Rows with a missing or non-finite
+    feature take no part.
+    """
+    valid, _ = assembled(spark, root)
+    finite = F.forall(F.array(*FEATURES), lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    valid = valid.where(finite).withColumn("held_out", F.col("row_id") % 5 == 0)
+    path = f"{run_folder(spark, 'holdout_classifier_quality')}/model"
+    ml.fit_logistic(valid.where("not held_out"), reg=0.01, max_iter=10).write().save(path)
+    scored = LogisticRegressionModel.load(path).transform(valid)
+    auc = ml.area_under_roc(scored.where("held_out"))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    return scored.agg(
+        F.count_if(~F.col("held_out")).alias("n_train"),
+        F.count_if("held_out").alias("n_test"),
+        F.avg(F.when(F.col("held_out"), right)).alias("accuracy"),
+        F.lit(auc).cast("double").alias("auc"),
+    )
+
+
 def scaled_kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Pipeline of assemble (feature1, feature2), scale and two-cluster k-means; the model is saved."""
     rows = read_table(spark, root, "feature_rows").where(

@@ -160,3 +160,19 @@ def test_single_label_and_single_row_edges(spark, scratch):
                           "feature3 double, feature4 double").write.parquet(f"{scratch}/one/feature_rows.parquet")
     stats = features.feature_stats(spark, f"{scratch}/one").collect()[0]
     assert stats.n == 1 and list(stats.mean) == [1.0, 2.0, 3.0, 4.0] and list(stats.std) == [None] * 4
+
+
+def test_area_under_roc_counts_pairs(spark):
+    rows = [(1, 0.9), (1, 0.4), (1, 0.4), (0, 0.4), (0, 0.1), (0, 0.95), (1, 0.2)]
+    scored = spark.createDataFrame(rows, "label int, probability double")
+    ones, zeros = ([s for y, s in rows if y == label] for label in (1, 0))
+    pairs = [(a > b) + 0.5 * (a == b) for a in ones for b in zeros]
+    assert ml.area_under_roc(scored) == pytest.approx(sum(pairs) / len(pairs))
+    assert ml.area_under_roc(scored.where("label = 1")) is None
+
+
+def test_held_out_rows_are_judged_by_a_model_fitted_without_them(spark, sf001):
+    row = features.holdout_classifier_quality(spark, sf001).first()
+    valid = features.assemble_features(spark, sf001)
+    assert (row.n_test, row.n_train) == (valid.where("row_id % 5 = 0").count(), valid.where("row_id % 5 <> 0").count())
+    assert 0.5 < row.accuracy <= 1 and 0.5 < row.auc <= 1

@@ -21,6 +21,7 @@ from kindling.operators.text import (
     parse_selection,
     split_sections,
 )
+from kindling.operators.udf import syntax_error
 from kindling.plans.catalog import catalog_entries, listings
 from kindling.plans.requests import contexts, with_entry_counts
 from kindling.sources.tables import read_table
@@ -282,3 +283,11 @@ def test_whole_files_are_named_alike_under_any_form_of_the_root(spark, scratch):
     root = os.path.join(scratch, "catalog é")
     for form in (root, root + "/", "file:" + root, "file://" + root):
         assert [tuple(r) for r in read_whole_files(spark, form).collect()] == [("a b+c", "two wörds 100%.py", "x = 1")]
+
+
+def test_syntax_errors_of_made_up_code(spark):
+    good = ["", None, "x = 1\n", "def f():\n    return undefined\n", "'\\d' is 1", "# coding: latin-9\né = 1"]
+    bad = ["return 1", "x = (", "x = 1\0", "(" * 5000, "  x\ny", "def f(a, a): pass"]
+    codes = spark.createDataFrame([(i, code) for i, code in enumerate(good + bad)], "i int, code string")
+    found = {r.i: r.error for r in codes.select("i", syntax_error("code").alias("error")).collect()}
+    assert [bool(found[i]) for i in range(len(found))] == [False] * len(good) + [True] * len(bad)
