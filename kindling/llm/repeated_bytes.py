@@ -13,6 +13,7 @@ match.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from kindling.session import ship_package
 GRAM = 20
 #: Most strings in a stretch; its start and number of strings share one integer.
 STRETCH = 32
-#: Buckets from here down hold stretches that need no more comparing.
+#: Buckets from here down hold strings that need no more comparing.
 SETTLED = -1
+#: In place of an anchor: the stretch is covered; it is compared string by string.
+COVERED, SINGLY = -1, -2
 _FLUSH = 400_000
 
 
@@ -80,7 +83,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return anchors[starts], contexts, text, starts - offsets[text], counts
 
 
-def shared_stretches(docs: DataFrame, length: int, n_buckets: int) -> DataFrame:
+def shared_stretches(docs: DataFrame, length: int, n_buckets: int, many: int) -> DataFrame:
     """Per document with strings that may occur earlier: ``covered`` and ``open`` stretches.
 
     A stretch is coded as its start times ``STRETCH`` plus its number of strings less one.
@@ -131,7 +134,7 @@ def shared_stretches(docs: DataFrame, length: int, n_buckets: int) -> DataFrame:
             parts.append((anchors, np.frombuffer(row["contexts"], "<u8"), ids, spans))
         anchors, contexts, ids, spans = (np.concatenate(c) for c in zip(*parts))
         if bucket < 0:
-            return pa.table({"doc_id": ids, "span": spans.astype(np.int64), "anchor": np.full(len(ids), -1)})
+            return pa.table({"doc_id": ids, "span": spans.astype(np.int64), "anchor": np.full(len(ids), COVERED)})
         order = np.argsort(anchors, kind="stable")
         _, inverse, times = np.unique(anchors[order], return_inverse=True, return_counts=True)
         order = order[times[inverse] > 1]
@@ -149,15 +152,17 @@ def shared_stretches(docs: DataFrame, length: int, n_buckets: int) -> DataFrame:
         )
         covered = ids > first
         kept = covered | several[of]
-        keys = np.where(covered, -1, anchors.astype(np.int64) * n_buckets + bucket)
+        keys = anchors.astype(np.int64) * n_buckets + bucket
+        keys[np.add.reduceat(~covered, begins, dtype=int)[of] > many] = SINGLY
+        keys[covered] = COVERED
         return pa.table({"doc_id": ids[kept], "span": spans[kept].astype(np.int64), "anchor": keys[kept]})
 
     names = ["bucket", "base", "anchors", "contexts", "ids", "spans"]
     found = docs.mapInArrow(collect, "bucket int, base long, anchors binary, contexts binary, ids binary, spans binary")
     decided = map_groups(found, ["bucket"], [], decide, "doc_id long, span long, anchor long")
-    still_open = F.when(F.col("anchor") >= 0, F.struct("span", "anchor"))
+    still_open = F.when(F.col("anchor") != COVERED, F.struct("span", "anchor"))
     return decided.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("anchor") < 0, F.col("span"))).alias("covered"), F.collect_list(still_open).alias("open")
+        F.collect_list(F.when(F.col("anchor") == COVERED, F.col("span"))).alias("covered"), F.collect_list(still_open).alias("open")
     )
 
 
@@ -184,7 +189,7 @@ def earlier_matches(text: np.ndarray, starts: np.ndarray, documents: np.ndarray,
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, length: int = 50, id_column: str = "doc_id", text_column: str = "text", many: int = 1000
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``length`` bytes which also starts in a document with a smaller id.
 
@@ -193,20 +198,34 @@ def remove_repeated_bytes(
     the remaining bytes.  Cuts may fall within a character.  Matches never span
     documents and are judged on the input texts.  A null text counts as empty.
     Ids must be unique; other columns are ignored.
+
+    Where more than ``many`` different stretches share an anchor, such as the
+    surroundings of a very common passage, their strings are dealt to tasks one
+    by one.  This doesn't change results.
     """
     ship_package(docs.sparkSession)
     docs = id_texts(docs, id_column, text_column)
     n_buckets = bucket_count(docs)
-    shared = written(shared_stretches(docs, length, n_buckets))
+    shared = written(shared_stretches(docs, length, n_buckets, many))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, single, least = [], [], {}
             for doc, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "open"))):
                 raw = text.encode()
                 for span in spans:
                     start, count = divmod(span["span"], STRETCH)
-                    rows.append((span["anchor"] % n_buckets, doc, span["span"], raw[start : start + count + length]))
+                    if span["anchor"] != SINGLY:
+                        rows.append((span["anchor"] % n_buckets, doc, span["span"], raw[start : start + count + length]))
+                        continue
+                    for at in range(start, start + count + 1):
+                        string = raw[at : at + length]
+                        least[string] = min(doc, least.get(string, doc))
+                        single.append((doc, at * STRETCH, string))
+            for doc, span, string in single:
+                settled = least[string] < doc
+                bucket = SETTLED - doc % 2**30 if settled else crc32(string) % n_buckets
+                rows.append((bucket, doc, span, b"" if settled else string))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
@@ -215,6 +234,8 @@ def remove_repeated_bytes(
 
     def compare(group: pa.Table) -> pa.Table:
         spans = group.column("span").to_numpy()
+        if group.column("bucket")[0].as_py() < 0:
+            return pa.table({"doc_id": group.column("doc_id"), "start": spans // STRETCH})
         counts = spans % STRETCH + 1
         pieces = group.column("context").to_pylist()
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))

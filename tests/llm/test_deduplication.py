@@ -89,7 +89,8 @@ def test_signatures_within_the_distance_share_a_key():
         assert any(not wrong & set(kept.tolist()) for kept in variants)
 
 
-def test_repeated_bytes_equal_brute_force(spark):
+@pytest.mark.parametrize("many", [0, 1000])
+def test_repeated_bytes_equal_brute_force(spark, many):
     texts = _texts(4)
     first: dict[bytes, int] = {}
     expected = {}
@@ -101,7 +102,7 @@ def test_repeated_bytes_equal_brute_force(spark):
                 gone[at : at + 50] = b"\1" * 50
         spans = [(m.start(), m.end()) for m in re.finditer(b"\1+", gone)]
         expected[i] = (len(raw), spans, bytes(c for c, g in zip(raw, gone) if not g))
-    got = remove_repeated_bytes(_table(spark, texts)).collect()
+    got = remove_repeated_bytes(_table(spark, texts), many=many).collect()
     assert {r.doc_id: (r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in got} == expected
     assert any(spans for _, spans, _ in expected.values())
 
