@@ -144,6 +144,23 @@ def test_passages_end_at_words_where_sources_change(spark):
         assert set(texts[r.doc_id].encode()[r.start : r.stop].decode().split()) <= set(words)
 
 
+@pytest.mark.parametrize("letters", [6, 60])
+def test_every_passage_is_found_though_its_sentences_occur_apart_before(spark, letters):
+    rnd = random.Random(letters)
+    texts = {}
+
+    def some(n: int) -> list[str]:
+        return ["".join(rnd.choices("abcdefgh", k=letters)) for _ in range(n)]
+
+    for i in range(0, 240, 4):
+        a, b = some(rnd.randint(8, 32)), some(32)
+        both = (a + b)[:40]
+        texts |= {i: some(9) + a + some(9), i + 1: some(9) + b, i + 2: some(9) + both + some(9), i + 3: some(5) + both + some(5)}
+    found = {(r.doc_id, r.source_id): r for r in repeated_passages(_table(spark, {i: " ".join(t) for i, t in texts.items()})).collect()}
+    assert set(found) == {(i + 3, i + 2) for i in range(0, 240, 4)}
+    assert {r.n_words for r in found.values()} == {40}
+
+
 def test_chains_keep_the_order_of_both_texts():
     here, there = np.array([0, 10, 20, 500, 510, 30]), np.array([100, 110, 120, 610, 620, 5])
     best = chains(here, there)[0]
