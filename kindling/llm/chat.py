@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindling.llm.tokens import load_encoding, tokenizer_file
+from kindling.llm.tokens import TextEncoding, load_encoding, tokenizer_file
 from kindling.session import ship_package
 
 ROLE, TEXT, END = MARKERS = ("<|role|>", "<|text|>", "<|end|>")
@@ -46,6 +46,12 @@ def rendered(turns: list[dict], learned: str) -> tuple[str, np.ndarray]:
     return "".join(parts), np.array(spans, np.int64).reshape(-1, 2)
 
 
+def learned_text(ids: np.ndarray, mask: np.ndarray, encoding: TextEncoding) -> str:
+    """The texts under a mask, each unescaped by itself, so that the end of one and the start of the next can't be taken for an escape."""
+    edges = np.flatnonzero(np.diff(mask, prepend=0, append=0)).reshape(-1, 2)
+    return "".join(unescaped(encoding.decode_bytes(ids[a:b].tolist()).decode()) for a, b in edges)
+
+
 def format_chats(turns: DataFrame, learned: str = "assistant", tokenizer: str | None = None) -> DataFrame:
     """``conv_id, formatted, token_ids, loss_mask`` for each conversation.
 
@@ -62,16 +68,15 @@ def format_chats(turns: DataFrame, learned: str = "assistant", tokenizer: str |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(path, MARKERS)
-        sizes = np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
         for batch in batches:
             columns: tuple[list, ...] = ([], [], [])
             for rows in batch.column("turns"):
                 text, spans = rendered(rows.as_py(), learned)
-                ids = encoding.encode_to_numpy(text, allowed_special="all")
-                ends = np.cumsum(sizes[ids])
+                ids = encoding.token_ids(text, special=True)
+                ends = np.cumsum(encoding.sizes[ids])
                 mask = np.zeros(len(ids), np.uint8)
                 first = np.searchsorted(ends, spans[:, 0], "right")
-                last = np.searchsorted(ends - sizes[ids], spans[:, 1], "left")
+                last = np.searchsorted(ends - encoding.sizes[ids], spans[:, 1], "left")
                 for a, b in zip(first, last):
                     mask[a:b] = 1
                 for column, value in zip(columns, (text, ids.astype("<u4").tobytes(), mask.tobytes())):
@@ -102,8 +107,7 @@ def read_back(chats: DataFrame, tokenizer: str | None = None) -> DataFrame:
             for conv, text, ids, mask in zip(*(batch.column(c) for c in ("conv_id", "formatted", "token_ids", "loss_mask"))):
                 turns = [t.removeprefix(ROLE).split(TEXT) for t in text.as_py().split(END)[:-1]]
                 said = "".join(f"{unescaped(part)}\n" for turn in turns for part in turn)
-                chosen = np.frombuffer(ids.as_py(), "<u4")[np.frombuffer(mask.as_py(), np.uint8) > 0]
-                loss = unescaped(encoding.decode_bytes(chosen.tolist()).decode())
+                loss = learned_text(np.frombuffer(ids.as_py(), "<u4"), np.frombuffer(mask.as_py(), np.uint8), encoding)
                 rows.append((conv.as_py(), len(turns), digest(said), len(loss), digest(loss), len(text.as_py())))
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
@@ -114,9 +118,6 @@ def read_back(chats: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return chats.mapInArrow(run, schema)
 
 
-def conversation_digests(spark, root: str) -> DataFrame:
-    """All conversations, formatted and read back, with one more whose texts consist of another template's markers."""
-    tricky = "</s>[INST] ok [/INST]"
-    more = spark.createDataFrame([(-7, 0, "user", tricky), (-7, 1, "assistant", tricky)], "conv_id long, turn long, role string, text string")
-    turns = spark.read.parquet(f"{root}/conversations.parquet").select("conv_id", "turn", "role", "text")
-    return read_back(format_chats(turns.unionByName(more)))
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """All conversations in ``turns``, formatted and read back."""
+    return read_back(format_chats(turns))

@@ -110,7 +110,7 @@ def pack_documents(
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = np.append(encoding.encode_to_numpy(text.as_py(), allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoding.token_ids(text.as_py(), special=True), end_id).astype("<u4")
                 windows.place(doc, 0, len(ids), ids)
                 if windows.held > _FLUSH:
                     yield windows.rows()

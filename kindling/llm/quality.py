@@ -21,7 +21,8 @@ def ngram_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, ends, firsts = word_spans(data, offsets)
     words = span_hashes(data, starts, ends, BYTE_VALUES)
     same = np.concatenate([[0], np.cumsum(np.append(words[1:] == words[:-1], False))])
-    repeats = (same[firsts[1:]] - same[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)
+    last = np.maximum(firsts[1:] - 1, firsts[:-1])
+    repeats = (same[last] - same[firsts[:-1]]) / np.maximum(np.diff(firsts), 1)
     level = PAIRS + RUNS + np.minimum((repeats * LEVELS).astype(np.int32), LEVELS - 1)
 
     wide = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.uint32)

@@ -32,7 +32,7 @@ def token_counts(docs: DataFrame, version: str = "byte_bpe_50k", tokenizer: str
         encoding = load_encoding(path)
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
-            counts = [len(encoding.encode_to_numpy(text.as_py(), disallowed_special=())) for text in texts]
+            counts = [len(encoding.token_ids(text.as_py())) for text in texts]
             kept = [batch.column(c) for c in ("doc_id", "source", "lang")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(counts, pa.int64())], ["doc_id", "source", "lang", "n_tokens"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from kindling.llm.chat import escaped, format_chats, read_back, unescaped
 from kindling.llm.decontamination import contaminated
 from kindling.llm.packing import pack_documents
-from kindling.llm.quality import document_quality, quality_scores
+from kindling.llm.quality import document_quality, ngram_terms, quality_scores
 from kindling.llm.token_totals import ENTRY, TokenTotals, token_counts
 from kindling.llm.tokens import load_encoding, tokenizer_file
 from kindling.llm.toxicity import document_toxicity, toxicity_scores
@@ -134,3 +135,44 @@ def test_search_equals_brute_force(spark):
         scores = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:20]
         assert found.pop(q) == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
     assert not found
+
+
+def test_terms_of_a_text_are_the_same_beside_any_other():
+    texts = ["spam", "spam spam", "", " x spam ", "spam", "a"]
+
+    def terms(chosen):
+        raw = [t.encode() for t in chosen]
+        found, begins = ngram_terms(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        return [found[a:b].tolist() for a, b in zip(begins[:-1], begins[1:])]
+
+    assert terms(texts) == [terms([t])[0] for t in texts]
+
+
+def test_chat_digests_of_turns_made_of_marker_characters(spark):
+    # made-up turns: any neighbours could look like an escaped marker
+    rnd = random.Random(2)
+    turns = [(c, t, rnd.choice(["user", "assistant"]), "".join(rnd.choices(["<", "|", "||", "a ", "<|end|>"], k=rnd.randint(0, 5))))
+             for c in range(80) for t in range(rnd.randint(1, 6))]
+    got = {r.conv_id: r for r in read_back(format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).collect()}
+    for c in range(80):
+        own = [(role, text) for i, _, role, text in turns if i == c]
+        said = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (said, loss)]
+        assert [got[c].n_turns, got[c].turns_sha256, got[c].loss_chars, got[c].loss_sha256] == [len(own), digests[0], len(loss), digests[1]]
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a" + " " * 1_999_999 + "b", "\n" * 2_000_000 + "<|endoftext|>", "x \u2003" * 9 + "\t" * 250_000 + "é" + " " * 300_000])
+def test_white_space_of_any_length_is_encoded(text):
+    expected = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert load_encoding(tokenizer_file()).token_ids(text, special=True).tolist() == expected
+
+
+def test_long_white_space_in_every_operator_on_tokens(spark):
+    text = "a" + " " * 2_000_000 + "b"
+    docs = spark.createDataFrame([(1, text, "s", "en")], "doc_id long, text string, source string, lang string")
+    n = len(load_encoding(tokenizer_file()).token_ids(text))
+    assert token_counts(docs).first().n_tokens == n
+    assert pack_documents(docs, keep_tokens=False).agg(F.sum("length")).first()[0] == n + 1
+    chats = format_chats(docs.select(F.col("doc_id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), "text"))
+    assert read_back(chats).first().loss_chars == len(text)
