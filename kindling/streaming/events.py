@@ -4,21 +4,24 @@
 * ``kind_window_counts`` – events per kind in 5-minute emission windows.
 * ``code_assembly``      – each request's extracted code, kept up to date as
   its chunks arrive.
+* ``event_latency``      – how long each request's last code chunk took to be
+  ingested, from the log and its deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kindling.operators.text import decode_events, extract_code
+from kindling.operators.text import decode_events, extract_code, ordered_concat
 from kindling.session import ship_package
-from kindling.streaming.sinks import latest_versions, read_batches, run_available, write_batch
+from kindling.streaming.sinks import read_batches, run_available, write_batch
 from kindling.streaming.sources import table_files
+from kindling.streaming.upserts import UpsertedTable
 
 # Declared schema of landed event-log files.
 EVENT_SCHEMA = "request_id long, seq long, session_id long, emitted_at timestamp, content string"
@@ -86,50 +89,58 @@ def kind_window_counts(
     counts = events.groupBy(F.window("emitted_at", length).alias("w"), "kind").agg(
         F.count(F.lit(1)).alias("n_events")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "kind", "n_events")
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, sink, i))
-    run_available(spark, writer, checkpoint, partitions)
-    batches = read_batches(spark, sink, "window_start timestamp, window_end timestamp, kind string, n_events long")
-    return latest_versions(batches, ["window_start", "kind"], ["window_end", "n_events"]).select(
-        "window_start", "window_end", "kind", "n_events"
-    )
+    columns = "window_start timestamp, window_end timestamp, kind string, n_events long"
+    table = UpsertedTable(sink, columns, ["window_start", "kind"])
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(table.write), checkpoint, partitions)
+    return table.read(spark)
 
 
-ASSEMBLY_OUTPUT = "request_id long, n_chunks long, response string"
-ASSEMBLY_STATE = "seqs array<long>, chunks array<string>"
+# What a batch brings for a request: its answer so far, or its new chunks alone if earlier ones are only stored.
+ASSEMBLY_OUTPUT = "request_id long, stored boolean, response string, seqs array<long>, chunks array<string>"
+ASSEMBLY_STATE = "stored boolean, seqs array<long>, chunks array<string>"
 
 
-def _merge_chunks(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
+def _merge_chunks(silence: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
     """Add a request's new chunks to its state and emit the answer reassembled so far.
 
     Chunks are kept by ``seq``: a chunk delivered twice is stored once and a
-    late chunk lands in its place.  The state of one request is bounded by the
-    length of its answer.
+    late chunk lands in its place.  A request without new chunks for
+    ``silence`` milliseconds gives up its chunks; a mark that they are stored
+    is all that stays.
     """
-    chunks: dict[int, str] = {}
-    if state.exists:
-        seqs, texts = state.get
-        chunks = dict(zip(seqs, texts))
-    for batch in batches:
-        for seq, payload in zip(batch["seq"], batch["payload"]):
-            chunks[int(seq)] = payload
-    ordered = sorted(chunks)
-    state.update((ordered, [chunks[s] for s in ordered]))
-    yield pd.DataFrame(
-        {"request_id": [key[0]], "n_chunks": [len(ordered)], "response": ["".join(chunks[s] for s in ordered)]}
-    )
+
+    def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.update((True, [], []))
+            return
+        stored, seqs, texts = state.get if state.exists else (False, [], [])
+        new: dict[int, str] = {}
+        for batch in batches:
+            new |= dict(zip(map(int, batch["seq"]), batch["payload"]))
+        answer = None
+        if not stored:
+            chunks = dict(zip(seqs, texts)) | new
+            ordered = sorted(chunks)
+            state.update((False, ordered, [chunks[s] for s in ordered]))
+            state.setTimeoutDuration(silence)
+            answer = "".join(chunks[s] for s in ordered)
+        row = {"request_id": key[0], "stored": stored, "response": answer, "seqs": list(new), "chunks": list(new.values())}
+        yield pd.DataFrame([row])
+
+    return merge
 
 
 def code_assembly(
     spark: SparkSession, watch: str, sink: str, checkpoint: str, max_files: int | None = None,
-    partitions: int | None = None,
+    partitions: int | None = None, silence: float = 600.0,
 ) -> DataFrame:
     """Keep each request's extracted code current while its chunks stream in.
 
-    Per-request state merges chunks; every batch upserts the requests it
-    touched (code extraction runs as Spark expressions on the batch), and the
-    newest version of a request is its current code.
+    Per-request state merges the chunks of requests that are being answered.
+    All chunks are stored in a table too.  After ``silence`` seconds without new
+    chunks, a request's state shrinks to a mark.  If a chunk arrives for it
+    later, its answer is put together from the table, so the chunk still lands
+    in its place.  Every batch upserts the requests it touched.
     """
     ship_package(spark)
     chunks = (
@@ -138,15 +149,69 @@ def code_assembly(
         .select("request_id", "seq", "payload")
     )
     answers = chunks.groupBy("request_id").applyInPandasWithState(
-        _merge_chunks, ASSEMBLY_OUTPUT, ASSEMBLY_STATE, "update", GroupStateTimeout.NoTimeout
+        _merge_chunks(int(1000 * silence)), ASSEMBLY_OUTPUT, ASSEMBLY_STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
     )
+    table = UpsertedTable(f"{sink}/code", "request_id long, has_block boolean, code string", ["request_id"])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        code = extract_code(F.col("response"))
-        write_batch(
-            batch.select("request_id", code["has_block"].alias("has_block"), code["code"].alias("code")), sink, batch_id
-        )
+        batch = batch.persist()
+        try:
+            piece = F.explode(F.arrays_zip("seqs", "chunks")).alias("piece")
+            pieces = batch.select("request_id", piece).select("request_id", "piece.seqs", "piece.chunks")
+            write_batch(pieces.toDF("request_id", "seq", "payload"), f"{sink}/chunks", batch_id)
+            current = batch.where("not stored").select("request_id", "response")
+            returned = batch.where("stored").select("request_id")
+            if not returned.isEmpty():
+                stored = read_batches(batch.sparkSession, f"{sink}/chunks", "request_id long, seq long, payload string")
+                stored = stored.where(F.col("batch_id") <= batch_id).join(returned, "request_id", "left_semi")
+                whole = ordered_concat(stored, ["request_id"], ["seq"], "payload", alias="response", distinct=True)
+                current = current.unionByName(whole.select("request_id", "response"))
+            code = extract_code(F.col("response"))
+            table.write(current.select("request_id", code["has_block"].alias("has_block"), code["code"].alias("code")), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = answers.writeStream.outputMode("update").foreachBatch(upsert)
+    run_available(spark, writer, checkpoint, partitions, data_only=True)
+    return table.read(spark)
+
+
+# Declared schema of landed delivery files: when each row of the event log was delivered.
+DELIVERY_SCHEMA = "request_id long, seq long, delivered_at timestamp"
+
+
+def event_latency(
+    spark: SparkSession, events: str, deliveries: str, sink: str, checkpoint: str, max_files: int | None = None,
+    partitions: int | None = None, delivered_within: str | None = None,
+) -> DataFrame:
+    """Per request: its last code chunk, when that was emitted and first delivered, and the seconds between.
+
+    Joins the event log with its deliveries, both read as streams from the
+    folders ``events`` and ``deliveries``; an event and its delivery may come in
+    any batch and order.  The last chunk is the delivered one with the highest
+    ``seq``; later deliveries of it change nothing.
+
+    Without ``delivered_within`` both sides wait for each other for good.
+    Where every delivery comes within some time (such as ``"2 hours"``) of the
+    emission, and files land about in the order of their times, passing it lets
+    the join forget rows that can't match any more; later ones are then left out.
+    """
+    chunks = decode_events(table_files(spark, events, EVENT_SCHEMA, max_files)).where(F.col("kind") == "code")
+    chunks = chunks.select("request_id", "seq", "emitted_at")
+    delivered = table_files(spark, deliveries, DELIVERY_SCHEMA, max_files).toDF("_request", "_seq", "ingested_at")
+    same = (F.col("request_id") == F.col("_request")) & (F.col("seq") == F.col("_seq"))
+    if delivered_within:
+        chunks, delivered = chunks.withWatermark("emitted_at", delivered_within), delivered.withWatermark("ingested_at", delivered_within)
+        latest = F.col("emitted_at") + F.expr(f"INTERVAL {delivered_within}")
+        same = same & (F.col("ingested_at") >= F.col("emitted_at")) & (F.col("ingested_at") <= latest)
+    order = [F.col("seq"), -F.unix_micros("ingested_at")]
+    table = UpsertedTable(sink, "request_id long, seq long, emitted_at timestamp, ingested_at timestamp", ["request_id"], order)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        last = F.max_by(F.struct("seq", "emitted_at", "ingested_at"), F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]))
+        table.write(batch.groupBy("request_id").agg(last.alias("last")).select("request_id", "last.*"), batch_id)
 
-    run_available(spark, answers.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, partitions)
-    batches = read_batches(spark, sink, "request_id long, has_block boolean, code string")
-    return latest_versions(batches, ["request_id"], ["has_block", "code"])
+    found = chunks.join(delivered, same).drop("_request", "_seq")
+    run_available(spark, found.writeStream.outputMode("append").foreachBatch(upsert), checkpoint, partitions)
+    micros = F.unix_micros("ingested_at") - F.unix_micros("emitted_at")
+    return table.read(spark).withColumn("seconds", micros / 1_000_000)

@@ -10,12 +10,15 @@
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kindling.operators.relational import tokenize
-from kindling.streaming.sinks import latest_versions, read_batches, run_available, write_batch
+from kindling.streaming.sinks import read_batches, run_available, write_batch
 from kindling.streaming.sources import line_files, table_files
+from kindling.streaming.upserts import UpsertedTable
 
 # Schema of landed line files written as Parquet.
 LINE_SCHEMA = "line_id long, arrival_file string, arrived_at timestamp, event_time timestamp, value string"
@@ -55,20 +58,11 @@ def batch_counts(
 
 
 def _upsert_stream(
-    spark: SparkSession, counts: DataFrame, sink: str, checkpoint: str, keys: list[str], schema: str,
-    partitions: int | None,
+    spark: SparkSession, counts: DataFrame, table: UpsertedTable, checkpoint: str, partitions: int | None
 ) -> DataFrame:
-    """Run a stateful aggregate in update mode; each batch writes the keys it changed.
-
-    The newest version of every key is the current total, so the sink holds the
-    running result without rewriting unchanged keys.
-    """
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, sink, batch_id)
-    )
-    run_available(spark, writer, checkpoint, partitions)
-    values = [c.split()[0] for c in schema.split(",") if c.split()[0] not in keys]
-    return latest_versions(read_batches(spark, sink, schema), keys, values)
+    """Run a stateful aggregate in update mode; each batch writes the keys it changed."""
+    run_available(spark, counts.writeStream.outputMode("update").foreachBatch(table.write), checkpoint, partitions)
+    return table.read(spark)
 
 
 def running_counts(
@@ -78,7 +72,11 @@ def running_counts(
     """Running totals of words over every line streamed so far."""
     lines = table_files(spark, watch, LINE_SCHEMA, max_files).select("value")
     counts = tokenize(lines, "value", "word").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _upsert_stream(spark, counts, sink, checkpoint, ["word"], "word string, count long", partitions)
+    return _upsert_stream(spark, counts, UpsertedTable(sink, "word string, count long", ["word"]), checkpoint, partitions)
+
+
+def _seconds(spark: SparkSession, interval: str) -> int:
+    return spark.range(1).select(F.unix_seconds(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {interval}"))).first()[0]
 
 
 def sliding_counts(
@@ -93,20 +91,20 @@ def sliding_counts(
 ) -> DataFrame:
     """Word counts in epoch-aligned ``[start, end)`` windows of ``length`` every ``slide``.
 
-    Rows without an event time are ignored.  No row is dropped for lateness,
-    so window state is kept for good; each row lands in ``length / slide``
-    windows.
+    The stream counts words in panes: the longest stretches that no window
+    cuts.  So each row changes one pane, however many windows it lies in.
+    Reading adds up the panes of each window.  Rows without an event time are
+    ignored.  No row is dropped for lateness, so panes are kept for good.
+    ``length`` and ``slide`` are whole seconds.
     """
+    pane = gcd(_seconds(spark, length), _seconds(spark, slide))
     lines = table_files(spark, watch, LINE_SCHEMA, max_files).where(F.col("event_time").isNotNull())
     words = tokenize(lines.select("event_time", "value"), "value", "word")
-    counts = words.groupBy(F.window("event_time", length, slide).alias("w"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
-    return _upsert_stream(
-        spark, counts, sink, checkpoint, ["window_start", "word"],
-        "window_start timestamp, word string, window_end timestamp, count long",
-        partitions,
-    ).select("window_start", "window_end", "word", "count")
+    counts = words.groupBy(F.window("event_time", f"{pane} seconds").alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    panes = UpsertedTable(sink, "pane timestamp, word string, count long", ["pane", "word"])
+    counted = _upsert_stream(spark, counts.select(F.col("w.start").alias("pane"), "word", "count"), panes, checkpoint, partitions)
+    windows = counted.groupBy(F.window("pane", length, slide).alias("w"), "word").agg(F.sum("count").alias("count"))
+    return windows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
 
 
 def windowed_count_stream(
@@ -145,14 +143,7 @@ def windowed_counts(
     lines = table_files(spark, watch, LINE_SCHEMA, max_files=1)
     counts = windowed_count_stream(lines, length, delay)
     writer = counts.writeStream.format("parquet").option("path", sink).outputMode("append")
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key)
-    if stop_after_batches:
-        spark.conf.set(key, "false")
-    try:
-        run_available(spark, writer, checkpoint, partitions)
-    finally:
-        spark.conf.set(key, previous)
+    run_available(spark, writer, checkpoint, partitions, data_only=stop_after_batches)
     return spark.read.schema("window_start timestamp, window_end timestamp, count long").parquet(sink)
 
 

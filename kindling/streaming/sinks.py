@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -15,6 +12,7 @@ def run_available(
     checkpoint: str,
     partitions: int | None = None,
     timeout: int | None = None,
+    data_only: bool = False,
 ) -> StreamingQuery:
     """Start ``writer`` with the ``availableNow`` trigger, wait until it drained, and stop.
 
@@ -23,15 +21,22 @@ def run_available(
     size it for the state and per-batch volume, not for the whole input.  The
     checkpoint keeps the first run's value for every later run.  The run may
     take as long as it needs, unless ``timeout`` (seconds) is given.
+
+    With ``data_only`` there are no batches without input, which otherwise
+    advance the watermark after the last rows.  Streams with timers in
+    processing time need it: they would go on with empty batches for ever.
     """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"} if data_only else {}
     if partitions:
-        spark.conf.set(key, str(partitions))
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     try:
         if timeout is None:
             query.awaitTermination()
@@ -85,9 +90,3 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], f"{schema}, batch_id long")
         raise
-
-
-def latest_versions(batches: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest version of every key from per-batch upserts (highest ``batch_id`` wins)."""
-    newest = F.max(F.struct("batch_id", *values))
-    return batches.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -6,13 +6,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+import time
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from kindling.streaming import events as event_streams
 from kindling.streaming import lines as line_streams
 from kindling.streaming.sources import socket_lines
+from kindling.streaming.upserts import UpsertedTable
 
 UTC = dt.timezone.utc
 LINE_ARROW = pa.schema(
@@ -237,3 +242,85 @@ def test_files_with_old_modification_times_are_read_once(spark, scratch):
     land("old", 1_280_000_000)
     assert read() == ["new", "old", "oldest"]
     assert read() == ["new", "old", "oldest"]
+
+
+def _land_deliveries(folder: str, order: int, rows: list[tuple[int, int, dt.datetime]]) -> None:
+    schema = pa.schema([("request_id", pa.int64()), ("seq", pa.int64()), ("delivered_at", pa.timestamp("us", tz="UTC"))])
+    columns = dict(zip(schema.names, map(list, zip(*rows))))
+    _land(os.path.join(folder, f"deliveries-{order:03d}.parquet"), pa.Table.from_pydict(columns, schema=schema), order)
+
+
+@pytest.mark.parametrize("events, deliveries, within", [
+    ([0, 0, 0, 0, 0], [0, 0, 0, 0, 0, 0, 0], None),
+    ([4, 3, 2, 1, 0], [0, 1, 2, 3, 4, 5, 6], None),
+    ([0, 1, 0, 1, 2], [6, 5, 0, 3, 2, 1, 4], None),
+    ([0, 0, 0, 0, 0], [0, 0, 0, 0, 0, 0, 0], "3 hours"),
+])
+def test_latency_is_the_same_however_the_streams_are_cut(spark, scratch, events, deliveries, within):
+    # made-up event log rows for the test; the numbers tell in which file each row lands
+    log = [(1, 0, "code:a"), (1, 1, "code:b"), (1, 2, "log:done"), (2, 7, "code:x"), (3, 0, "code:never delivered")]
+    times = [(1, 1, _at(12, 5)), (1, 0, _at(13, 0)), (1, 1, _at(12, 1)), (1, 2, _at(12, 9)), (2, 7, _at(12, 0, 8)), (9, 0, _at(12, 0)), (1, 1, _at(12, 7))]
+    for n in set(events):
+        _land_events(f"{scratch}/events", n, [r for r, at in zip(log, events) if at == n])
+    for n in set(deliveries):
+        _land_deliveries(f"{scratch}/deliveries", n, [r for r, at in zip(times, deliveries) if at == n])
+    got = event_streams.event_latency(
+        spark, f"{scratch}/events", f"{scratch}/deliveries", f"{scratch}/l", f"{scratch}/lc", max_files=1, partitions=2, delivered_within=within
+    )
+    assert sorted((r.request_id, r.seq, _naive(r.ingested_at), r.seconds) for r in got.collect()) == [
+        (1, 1, _naive(_at(12, 1)), 59.0), (2, 7, _naive(_at(12, 0, 8)), 1.0),
+    ]
+
+
+def test_state_shrinks_when_requests_fall_silent_and_late_chunks_still_land(spark, scratch):
+    # made-up event log rows for the test
+    watch, sink, ckpt = f"{scratch}/in", f"{scratch}/c", f"{scratch}/cc"
+
+    def run():
+        got = event_streams.code_assembly(spark, watch, sink, ckpt, max_files=1, partitions=1, silence=0.001)
+        state = spark.read.format("statestore").load(ckpt).select("value.*").collect()
+        held = sum(len(part) for r in state for part in r[0]["chunks"] or [])
+        return {r.request_id: r.code for r in got.collect()}, held
+
+    _land_events(watch, 0, [(1, 0, "code:<code>" + "x" * 500), (1, 2, "code:z</code>")])
+    assert run() == ({1: "x" * 500 + "z"}, 514)
+    _land_events(watch, 1, [(2, 0, "code:<code>b</code>")])
+    time.sleep(0.1)
+    assert run() == ({1: "x" * 500 + "z", 2: "b"}, 14)
+    _land_events(watch, 2, [(1, 1, "code:y"), (1, 2, "code:z</code>")])
+    _land_events(watch, 3, [(1, 3, "code: and more"), (3, 0, "log:x")])
+    assert run()[0] == {1: "x" * 500 + "yz", 2: "b"}
+
+
+def test_upserted_table_reads_one_row_per_key_whatever_broke_off(spark, scratch):
+    table = UpsertedTable(f"{scratch}/t", "k long, v string", ["k"], merge_every=4)
+    assert table.read(spark).count() == 0
+    for n in range(11):
+        table.write(spark.createDataFrame([(n % 3, f"v{n}"), (100 + n, "once")], "k long, v string"), n)
+    expected = {0: "v9", 1: "v10", 2: "v8"} | {100 + n: "once" for n in range(11)}
+    assert dict(map(tuple, table.read(spark).collect())) == expected
+    # three batches after the second snapshot are all that is read beside it
+    files = {os.path.dirname(f).rsplit("/", 1)[1] for f in table.read(spark).inputFiles()}
+    assert files == {"up_to=7", "batch_id=8", "batch_id=9", "batch_id=10"}
+    # a merge that broke off left a folder without its success marker
+    table.merge(spark, 10)
+    os.rename(f"{scratch}/t/snapshots/up_to=10/_SUCCESS", f"{scratch}/t/snapshots/up_to=10/_unfinished")
+    assert dict(map(tuple, table.read(spark).collect())) == expected
+    table.write(spark.createDataFrame([(1, "again")], "k long, v string"), 11)
+    assert dict(map(tuple, table.read(spark).collect())) == expected | {1: "again"}
+
+
+@pytest.mark.parametrize("length, slide", [("30 seconds", "10 seconds"), ("25 seconds", "10 seconds"), ("45 seconds", "20 seconds")])
+def test_sliding_windows_equal_brute_force(spark, scratch, length, slide):
+    rnd = random.Random(length + slide)
+    rows = [(rnd.choice(["a", "b a", "a a"]), _at(12, rnd.randint(0, 1), rnd.randint(0, 59))) for _ in range(60)]
+    for n in range(3):
+        _land_lines(f"{scratch}/in", n, rows[n::3])
+    got = line_streams.sliding_counts(spark, f"{scratch}/in", f"{scratch}/s", f"{scratch}/sc", length, slide, max_files=1, partitions=2)
+    size, step = int(length.split()[0]), int(slide.split()[0])
+    expected = Counter()
+    for text, at in rows:
+        second = int(at.timestamp())
+        for start in range(second // step * step, second - size, -step):
+            expected.update((start, word) for word in text.split())
+    assert {(int(r.window_start.replace(tzinfo=UTC).timestamp()), r.word): r["count"] for r in got.collect()} == expected
