@@ -79,29 +79,35 @@ class Graph:
         """Static PageRank: ``id, pagerank``, rescaled so that the ranks sum to the vertex count.
 
         Every vertex starts at 1.0; each step sets ``rank(v) = reset + (1 -
-        reset) * sum(rank(u) * weight(u -> v))`` for all vertices at once.
-        Rank held by vertices without out-edges is not passed on.
-
-        The weighted edges are hash-partitioned by ``src`` and the vertex ids
-        by ``id`` once, and cached with that partitioning kept (AQE may not
-        re-plan the cached query into another layout), so no step moves an
-        edge: each step shuffles only the ranks (one row per vertex) to the
-        edges and the per-destination partial sums (combined map-side first,
-        which also absorbs hub vertices) back to the vertices.  Each step's
-        ranks are checkpointed to the shared folder, cutting the lineage so a
-        lost executor recomputes one step, not all of them; the cached inputs
-        have a short lineage of their own.
+        reset) * sum(rank(u) / out_degree(u))`` over all edges ``u -> v``, for
+        all vertices at once.  Rank held by vertices without out-edges is not
+        passed on.
+
+        The edges are hash-partitioned by source once and cached with that
+        partitioning kept (AQE may not re-plan the cached query into another
+        layout), so no step moves an edge.  A source with more edges than a
+        partition's share is split: its edges are dealt to several parts, and
+        only its rank is copied to each of them.  A step shuffles the ranks to
+        the edges, and the partial sums of each destination (combined map-side
+        first, which also absorbs hub vertices) back to the vertices.  Each
+        step's ranks are checkpointed to the shared folder, cutting the lineage
+        so a lost executor recomputes one step, not all of them; the cached
+        inputs have a short lineage of their own.
         """
         spark = self.vertices.sparkSession
         ensure_checkpoint_dir(spark)
         n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        out = self.edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_out")).checkpoint()
+        share = max(1, -(-(out.agg(F.sum("n_out")).first()[0] or 0) // n))
+        parts = F.greatest(F.ceil(F.coalesce("n_out", F.lit(0)) / share), F.lit(1)).cast("int").alias("parts")
         key = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
         previous = spark.conf.get(key, None)
         spark.conf.set(key, "false")
         try:
-            edges = self.weighted_edges().select("src", "dst", "weight").repartition(n, "src")
+            edges = split_edges(self.edges, out.where(F.col("n_out") > share).select("id", parts), n)
             edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-            ids = self.vertices.select("id").repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+            ids = self.vertices.select("id").join(out, "id", "left").select("id", "n_out", parts)
+            ids = ids.repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
             edges.count()
             ids.count()
         finally:
@@ -109,21 +115,41 @@ class Graph:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, previous)
-        ranks = ids.select("id", F.lit(1.0).alias("rank"))
+        ranks = ids.withColumn("rank", F.lit(1.0))
         for _ in range(iterations):
-            sent = edges.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("weight")).alias("_in")
-            )
-            ranks = (
-                ids.join(sent.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-                .checkpoint()
+            passed = (F.col("rank") / F.col("n_out")).alias("passed")
+            copies = ranks.where("n_out > 0").select(
+                F.col("id").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), passed
             )
+            sent = edges.join(copies, ["src", "part"]).groupBy(F.col("dst").alias("id")).agg(F.sum("passed").alias("_in"))
+            new = (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("_in", F.lit(0.0))).alias("rank")
+            ranks = ids.join(sent, "id", "left").select("id", "n_out", "parts", new).checkpoint()
         edges.unpersist()
         ids.unpersist()
-        total = ranks.agg(F.sum("rank")).scalar()
-        count = ranks.agg(F.count(F.lit(1))).scalar()
-        return ranks.select("id", (F.col("rank") * count / total).alias("pagerank"))
+        total, count = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
+        return ranks.select("id", (F.col("rank") * F.lit(count) / F.lit(total)).alias("pagerank"))
+
+    def triangles(self) -> DataFrame:
+        """``a, b, c`` for every three vertices that are all joined by edges, in any direction.
+
+        Each connection counts once and starts at its less connected end.  So a
+        vertex starts few connections however many it has: at most the square
+        root of twice their total.  Only pairs of those are looked up, and the
+        neighbours of a hub are never paired with one another.
+        """
+        ends = [F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")]
+        pairs = self.edges.where("src <> dst").select(*ends).distinct()
+        degrees = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        for end in ("a", "b"):
+            pairs = pairs.join(degrees.select(F.col("id").alias(end), F.struct("n", F.col("id")).alias(f"_{end}")), end)
+        low, high = F.least("_a", "_b"), F.greatest("_a", "_b")
+        started = pairs.select(low["id"].alias("start"), high.alias("end")).checkpoint()
+        first, second = (started.select("start", F.col("end").alias(name)) for name in ("x", "y"))
+        wedges = first.join(second, "start").where("x < y").select("start", F.col("x.id").alias("x"), F.col("y.id").alias("y"))
+        closing = started.select(F.col("start").alias("x"), F.col("end.id").alias("y"))
+        found = wedges.join(closing, ["x", "y"])
+        corners = F.array_sort(F.array("start", "x", "y"))
+        return found.select(*[corners[i].alias(name) for i, name in enumerate("abc")])
 
     def find(self, terms: Sequence[tuple[str, str, str]]) -> DataFrame:
         """Rows binding every name of a motif given as ``(from, edge, to)`` terms.
@@ -159,3 +185,14 @@ class Graph:
             name = column[len("_v_"):]
             bound = bound.join(self.vertices.select(F.col("id").alias(column), vertex_attrs.alias(name)), column)
         return bound.drop(*[c for c in bound.columns if c.startswith("_v_")])
+
+
+def split_edges(edges: DataFrame, busy: DataFrame, partitions: int) -> DataFrame:
+    """``src, part, dst``, partitioned by the first two; the edges of ``busy`` sources (``id, parts``) are dealt to several parts.
+
+    There are fewer busy sources than partitions, since each has more edges than
+    a partition's share, so they can be sent to all executors.
+    """
+    parts = F.broadcast(busy.select(F.col("id").alias("src"), "parts"))
+    part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    return edges.select("src", "dst").join(parts, "src", "left").select("src", part, "dst").repartition(partitions, "src", "part")

@@ -133,3 +133,21 @@ def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
     counts = first.join(second, "via").where("id <> suggested_id").groupBy("id", "suggested_id")
     known = edges.select(F.col("src").alias("id"), F.col("dst").alias("suggested_id"))
     return counts.agg(F.count(F.lit(1)).alias("n_via")).join(known, ["id", "suggested_id"], "left_anti")
+
+
+def contact_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each account's contacts know one another: contacts, triangles around it, and their density.
+
+    Contacts are joined by an edge of any kind and direction.  The density is
+    the share of all pairs of contacts that are contacts too, null below two.
+    """
+    graph = load_graph(spark, root)
+    linked = graph.edges.where("src <> dst").select("src", "dst")
+    both = linked.unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    contacts = both.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n_contacts"))
+    corners = graph.triangles().select(F.explode(F.array("a", "b", "c")).alias("id"))
+    around = corners.groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_contacts", "n_triangles")]
+    counted = graph.vertices.select("id").join(contacts, "id", "left").join(around, "id", "left").select("id", *counts)
+    pairs = F.col("n_contacts") * (F.col("n_contacts") - 1) / 2
+    return counted.withColumn("density", F.when(F.col("n_contacts") > 1, F.col("n_triangles") / pairs))

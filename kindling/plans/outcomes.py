@@ -27,8 +27,8 @@ def outcomes(requests: DataFrame, replies: DataFrame, events: DataFrame, entries
     The first submission time is kept as ``submitted_at`` for reports.
     """
     first = first_submissions(requests).select("request_id", "session_id", "catalog", "mode", "submitted_at")
-    chosen = final_selections(first, replies).join(extracted_code(events), "request_id", "left")
-    return with_entry_counts(chosen, entries).select(*OUTCOME_COLUMNS, "submitted_at")
+    chosen = with_entry_counts(final_selections(first, replies), entries)
+    return chosen.join(extracted_code(events), "request_id", "left").select(*OUTCOME_COLUMNS, "submitted_at")
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -152,12 +152,15 @@ def contexts(selections: DataFrame, entries: DataFrame, escape: bool = False) ->
 
 
 def with_entry_counts(selections: DataFrame, entries: DataFrame) -> DataFrame:
-    """``selections`` with ``n_snippets``: how many catalog entries their names match.  Reads no bodies."""
-    names = entries.groupBy("catalog").agg(F.collect_list("name").alias("_names"))
-    matched = F.filter("_names", lambda name: F.array_contains("selected", name))
-    return selections.join(names, "catalog", "left").select(
-        *selections.columns, F.when(F.col("_names").isNull(), 0).otherwise(F.size(matched)).alias("n_snippets")
-    )
+    """``selections`` with ``n_snippets``: how many catalog entries their names match.  Reads no bodies.
+
+    Each distinct selected name takes the number of entries with that name, so a
+    request carries only what it selected, however large its catalog is.
+    """
+    sizes = entries.groupBy("catalog", "name").agg(F.count(F.lit(1)).alias("_n"))
+    picked = selections.withColumn("name", F.explode_outer(F.array_distinct("selected")))
+    matched = picked.join(sizes, ["catalog", "name"], "left").groupBy(*selections.columns)
+    return matched.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("int").alias("n_snippets"))
 
 
 def load_contexts(spark: SparkSession, root: str, escape: bool = False) -> DataFrame:

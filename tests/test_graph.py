@@ -3,10 +3,15 @@ PageRank against a direct numpy computation on the test graph."""
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from kindling.operators.graph import Graph
+from kindling.operators.graph import Graph, split_edges
 from kindling.plans.graph import MUTUAL_PATTERN, load_graph
 from kindling.sources.tables import read_table
 
@@ -122,3 +127,42 @@ def test_motif_chains_and_triangles(spark):
         ("k2", "k3", "k4"), ("k3", "k4", "k2"), ("k4", "k2", "k3"),
     ]
     assert set(triangles.columns) == {"e1", "e2", "e3", "x", "y", "z"}
+
+
+def _dominated(n: int = 60) -> tuple[list[tuple], list[tuple]]:
+    """A graph made up for the tests in which one account has half of all edges, some of them twice."""
+    rnd = random.Random(4)
+    ids = [f"v{i}" for i in range(n)]
+    edges = [("v0", rnd.choice(ids)) for _ in range(4 * n)] + [(rnd.choice(ids[1:]), rnd.choice(ids)) for _ in range(4 * n)]
+    return [(i, "n", 1) for i in ids], [(*e, "follow") for e in edges]
+
+
+def test_page_rank_with_a_source_of_half_of_all_edges(spark):
+    vertices, edges = _dominated()
+    graph, _, _ = _graph(spark, edges, vertices)
+    expected = _numpy_page_rank([v[0] for v in vertices], [e[:2] for e in edges])
+    for partitions in (1, 7):
+        assert {r.id: r.pagerank for r in graph.page_rank(partitions=partitions).collect()} == pytest.approx(expected, rel=1e-9)
+
+
+def test_edges_of_a_busy_source_are_spread_over_partitions(spark):
+    vertices, edges = _dominated(400)
+    graph, _, _ = _graph(spark, edges, vertices)
+    dealt = split_edges(graph.edges, spark.createDataFrame([("v0", 8)], "id string, parts int"), 16)
+    sizes = Counter(r.p for r in dealt.select(F.spark_partition_id().alias("p")).collect())
+    assert dealt.count() == len(edges) and max(sizes.values()) < len(edges) / 4
+    assert {r.part for r in dealt.where("src <> 'v0'").collect()} == {0}
+
+
+def test_triangles_equal_brute_force_and_pair_no_neighbours_of_a_hub(spark):
+    vertices, edges = _dominated()
+    edges += [("v0", v[0], None) for v in vertices]
+    graph, _, _ = _graph(spark, edges, vertices)
+    linked = {frozenset(e[:2]) for e in edges if e[0] != e[1]}
+    expected = [t for t in combinations(sorted(v[0] for v in vertices), 3) if all(frozenset(p) in linked for p in combinations(t, 2))]
+    assert sorted(tuple(r) for r in graph.triangles().collect()) == expected
+
+    star = [("hub", f"s{i}", "friend") for i in range(3000)] + [("s1", "s2", "friend")]
+    around, _, _ = _graph(spark, star, [(i, "n", 1) for i in {e for s in star for e in s[:2]}])
+    found = around.triangles()
+    assert [tuple(r) for r in found.collect()] == [("hub", "s1", "s2")]
