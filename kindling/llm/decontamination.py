@@ -1,14 +1,15 @@
 """Documents that hold benchmark questions, also with other numbers, names or units in them.
 
-Texts become templates: numbers, names and units after numbers turn into typed
-placeholders.  Windows of template words are hash-joined with those of the
-benchmark.  A question counts as found when enough of its windows occur and
-each value of the question stands for one value of the document.
+Texts become templates: numbers, capitalised words and units after numbers turn
+into typed placeholders.  Windows of template words are hash-joined with those
+of the benchmark, and so are windows of the words as they are, in lower case,
+which finds copies in any case.  A question counts as found when enough of its
+windows occur and each of its values stands for one value of the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kindling.llm.grouping import bound, id_texts, sent_if_small, written
@@ -19,32 +20,65 @@ UNITS = (
     "s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "cent cents dollar dollars euro euros pound pounds percent degree degrees"
 ).split()
-#: Marks before names and units; both count as letters, so they stay part of the word.
+#: Marks before capitalised words and units; both count as letters, so they stay part of the word.
 NAME, UNIT = "ª", "º"
 
 
 def marked_words(text: Column) -> Column:
-    """A text's words in lower case, names and units marked, separated by single spaces."""
-    names = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", NAME)
+    """A text's words in lower case, capitalised words and units marked, separated by single spaces."""
+    names = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
     joined = F.regexp_replace(F.lower(names), r"(?<=[0-9])[.,:/](?=[0-9])", "")
     plain = F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
     return F.regexp_replace(plain, rf"(?<=[0-9] )(?=(?:{'|'.join(UNITS)})(?: |$))", UNIT)
 
 
 def template(marked: Column) -> Column:
-    """Marked words with every number, name and unit replaced by its placeholder, as an array."""
+    """Marked words with every number, capitalised word and unit replaced by its placeholder, as an array."""
     values = F.regexp_replace(marked, rf"(?<=[{NAME}{UNIT}])[^ ]+", "")
     return F.split(F.regexp_replace(values, "[0-9]+", "0"), " ")
 
 
+def unmarked(marked: Column) -> Column:
+    """The words as they are, as an array."""
+    return F.split(F.translate(marked, NAME + UNIT, ""), " ")
+
+
+def names_in(text: Column) -> Column:
+    """Words in lower case that stand capitalised in the middle of a sentence; they are names wherever they stand."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{Ll},;] (\p{Lu}\p{Ll}[\p{L}\p{N}]*)"), 1), lambda n: F.lower(n))
+
+
 def window_hashes(words: Column, size: int) -> Column:
-    """Hashes of all windows of ``size`` words, by position; empty for shorter texts."""
+    """Hashes of all windows of ``size`` words, by position; none for shorter texts."""
 
     def hashes(w: Column) -> Column:
         positions = F.sequence(F.lit(1), F.greatest(F.size(w) - size + 1, F.lit(1)))
         return F.when(F.size(w) >= size, F.transform(positions, lambda i: F.xxhash64(F.slice(w, i, size))))
 
-    return bound(words, hashes)
+    return bound(F.transform(words, lambda w: F.xxhash64(w)), hashes)
+
+
+def _both_windows(texts: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """``at, hash, exact`` of all windows of ``marked``: first as templates, then with the words as they are."""
+    hashes = F.concat(window_hashes(template(F.col("marked")), size), window_hashes(unmarked(F.col("marked")), size))
+    rows = texts.select(*keys, hashes.alias("hashes")).select(*keys, (F.size("hashes") / 2).cast("int").alias("n"), F.posexplode("hashes"))
+    return rows.select(*keys, (F.col("pos") % F.col("n")).alias("at"), F.col("col").alias("hash"), (F.col("pos") >= F.col("n")).alias("exact"))
+
+
+def _short_items(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``doc_id, item_id`` where all of an item's words, fewer than a window has, stand together, symbols included."""
+
+    def words(text: Column) -> Column:
+        return F.split(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), " ")
+
+    few = benchmark.where(F.size(F.split(marked_words(F.col("text")), " ")) < window).where(F.trim("text") != "")
+    few = few.select("item_id", words(F.col("text")).alias("words"))
+    few = written(few.select("item_id", F.size("words").alias("size"), F.xxhash64(F.transform("words", lambda w: F.xxhash64(w))).alias("hash")).distinct())
+    found = docs.sparkSession.createDataFrame([], f"doc_id long, item_id {benchmark.schema['item_id'].dataType.simpleString()}")
+    for (size,) in few.select("size").distinct().collect():
+        held = docs.select("doc_id", F.explode(window_hashes(words(F.col("text")), size)).alias("hash"))
+        found = found.unionByName(held.join(sent_if_small(few.where(F.col("size") == size)), "hash").select("doc_id", "item_id"))
+    return found.distinct()
 
 
 def contaminated(
@@ -57,53 +91,67 @@ def contaminated(
 ) -> DataFrame:
     """``doc_id, item_id, share, n_changed`` for every benchmark item that a document holds.
 
-    ``share`` is the share of the item's template windows found in the document,
-    at least ``coverage``.  ``n_changed`` counts the item's numbers, names and
-    units that have another value in the document; equal values must have been
-    changed alike.  Case and punctuation don't matter.  ``benchmark`` has
-    ``item_id, text``.  Items shorter than ``window`` words, or without a window
-    of which half the words are no placeholders, can't be found.  Null and empty
-    texts hold nothing.  Repeated rows count once; other columns are ignored.
+    ``share`` is the share of the item's windows found in the document, at least
+    ``coverage``.  ``n_changed`` counts the item's numbers, names and units that
+    have another value in the document; equal values must have been changed
+    alike.  Copies without changed names are found in any case; punctuation
+    doesn't matter.  An item whose windows are mostly placeholders is only found
+    with its own values, and one of fewer than ``window`` words where exactly its
+    words and symbols stand together.
+
+    ``benchmark`` has ``item_id, text``.  Rows with a null id, and null and empty
+    texts, neither hold nor are anything.  Repeated rows count once; other
+    columns are ignored.
     """
     docs = id_texts(docs, id_column, text_column).where(F.col("text").isNotNull())
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", marked_words(F.col("text")).alias("marked"))
-    items = items.distinct().withColumn("words", template(F.col("marked")))
-    numbered = items.select("item_id", "words", F.posexplode(window_hashes(F.col("words"), window)).alias("at", "hash"))
+    benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    items = benchmark.select("item_id", marked_words(F.col("text")).alias("marked"), names_in(F.col("text")).alias("names"))
+    words = items.select("item_id", template(F.col("marked")).alias("words"))
+    windows = _both_windows(items, ["item_id"], window).join(words, "item_id")
     fixed = F.filter(F.slice("words", F.col("at") + 1, window), lambda w: ~w.isin("0", NAME, UNIT))
-    windows = written(numbered.where(F.size(fixed) * 2 >= window).select("item_id", "at", "hash"))
-    sizes = windows.groupBy("item_id").agg(F.countDistinct("hash").alias("n_windows"))
-
-    hashes = window_hashes(template(marked_words(F.col("text"))), window)
-    searched = docs.select("doc_id", F.posexplode(hashes).alias("place", "hash"))
-    hits = searched.join(sent_if_small(windows), "hash")
-    placed = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(
-        F.count("*").alias("n"), F.collect_set("hash").alias("found")
-    )
-    pairs = placed.groupBy("doc_id", "item_id").agg(
-        F.max_by("shift", F.struct("n", "shift")).alias("shift"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"),
-    )
-    pairs = pairs.join(sizes, "item_id").withColumn("share", F.col("n_found") / F.col("n_windows"))
-    pairs = written(pairs.where(F.col("share") >= coverage).select("doc_id", "item_id", "shift", "share"))
-
-    held = docs.join(sent_if_small(pairs), "doc_id").select("doc_id", "item_id", "shift", "share", marked_words(F.col("text")).alias("here"))
-    held = held.join(items.select("item_id", "marked"), "item_id")
-    slots = bound(
-        F.split("here", " "),
-        lambda here: F.transform(
-            F.split("marked", " "), lambda word, i: F.struct(word.alias("old"), F.get(here, i + F.col("shift")).alias("new"))
-        ),
+    windows = windows.withColumn("telling", F.size(fixed) * 2 >= window)
+    told = F.max("telling").over(Window.partitionBy("item_id"))
+    windows = windows.withColumn("told", told).where("telling or not told and exact")
+    windows = written(windows.select("item_id", "at", "hash").distinct())
+    sizes = windows.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
+
+    searched = _both_windows(docs.select("doc_id", marked_words(F.col("text")).alias("marked")), ["doc_id"], window)
+    hits = searched.select("doc_id", F.col("at").alias("place"), "hash").join(sent_if_small(windows), "hash")
+    placed = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("found"))
+    parts = F.collect_list(F.struct("shift", "found")).alias("parts")
+    pairs = placed.groupBy("doc_id", "item_id").agg(F.max_by("shift", F.struct(F.size("found"), "shift")).alias("best"), parts)
+    n_found = F.size(F.array_distinct(F.flatten(F.transform("parts", lambda p: p["found"]))))
+    pairs = pairs.join(sizes, "item_id").withColumn("share", n_found / F.col("n_windows"))
+    # words may have been added or left out between two windows of one copy
+    near = F.filter("parts", lambda p: F.abs(p["shift"] - F.col("best")) <= window).alias("parts")
+    pairs = written(pairs.where(F.col("share") >= coverage).select("doc_id", "item_id", "share", near))
+
+    held = docs.join(sent_if_small(pairs), "doc_id").select("doc_id", "item_id", "share", "parts", unmarked(marked_words(F.col("text"))).alias("here"))
+    held = held.join(items.select("item_id", "names", F.split("marked", " ").alias("own")), "item_id")
+    slots = F.array_distinct(
+        F.flatten(
+            F.transform(
+                "parts",
+                lambda part: F.transform(
+                    F.array_distinct(F.flatten(F.transform(part["found"], lambda at: F.sequence(at, at + window - 1)))),
+                    lambda i: F.struct(F.get("own", i).alias("old"), F.get("here", (i + part["shift"]).cast("int")).alias("new")),
+                ),
+            )
+        )
     )
-    is_value = rf"^(?:[0-9]+|[{NAME}{UNIT}].*)$"
-    slots = F.filter(slots, lambda s: s["old"].rlike(is_value) & s["new"].rlike(is_value))
-    held = held.select("doc_id", "item_id", "share", F.array_distinct(slots).alias("slots"))
+
+    def bare(slot: Column) -> Column:
+        return F.translate(slot["old"], NAME + UNIT, "")
+
+    is_value = rf"^(?:[0-9]+|{UNIT}.*)$"
+    slots = F.filter(slots, lambda s: s["old"].rlike(is_value) | F.array_contains("names", bare(s)))
+    slots = F.array_distinct(F.transform(slots, lambda s: F.struct(bare(s).alias("old"), s["new"].alias("new"))))
+    held = held.select("doc_id", "item_id", "share", slots.alias("slots"))
     old = F.array_distinct(F.transform("slots", lambda s: s["old"]))
     changed = F.filter("slots", lambda s: s["old"] != s["new"])
-    return (
-        held.where(F.size(old) == F.size("slots"))
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.max(F.size(changed)).alias("n_changed"))
-    )
+    found = held.where(F.size(old) == F.size("slots")).select("doc_id", "item_id", "share", F.size(changed).alias("n_changed"))
+    short = _short_items(docs, benchmark, window).select("doc_id", "item_id", F.lit(1.0).alias("share"), F.lit(0).alias("n_changed"))
+    return found.unionByName(short).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("n_changed").alias("n_changed"))
 
 
 def benchmark_leaks(spark, root: str) -> DataFrame:

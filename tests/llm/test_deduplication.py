@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import kindling.llm.near_duplicates as near_duplicate_module
-from kindling.llm.near_duplicates import chunk_variants, near_duplicates
+from kindling.llm.near_duplicates import chunk_variants, near_duplicates, signatures
 from kindling.llm.repeated_bytes import remove_repeated_bytes
 from kindling.llm.repeated_passages import chains, repeated_passages, without_passages
 
@@ -170,3 +170,11 @@ def test_chains_keep_the_order_of_both_texts():
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_bytes, repeated_passages])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_unrelated_long_texts_share_no_bucket(spark):
+    rnd = random.Random(12)
+    texts = [(i, " ".join(map(str, rnd.choices(range(10**9), k=100_000)))) for i in range(6)]
+    signed = signatures(spark.createDataFrame(texts, "doc_id long, text string"), 5, 64, 12, 15).collect()
+    keys = [set(r["keys"]) for r in signed]
+    assert not any(a & b for i, a in enumerate(keys) for b in keys[:i])

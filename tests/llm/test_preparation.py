@@ -176,3 +176,19 @@ def test_long_white_space_in_every_operator_on_tokens(spark):
     assert pack_documents(docs, keep_tokens=False).agg(F.sum("length")).first()[0] == n + 1
     chats = format_chats(docs.select(F.col("doc_id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), "text"))
     assert read_back(chats).first().loss_chars == len(text)
+
+
+def test_leaks_are_found_in_any_case_with_words_added_and_when_short(spark):
+    walk = "On Monday he walks 5 km north, rests under a tree, and then walks another 5 km south before he comes home."
+    apples = "Anna has 5 apples. Anna gives 3 to Carl. How many apples does Anna have left when the day is over?"
+    benchmark = spark.createDataFrame([(1, walk), (2, apples), (3, "12 + 34 * 5 = ?"), (4, "1 2 3 4 5 6 7 8 9 10")], "item_id long, text string")
+    texts = {
+        10: walk.upper(), 11: apples.lower(), 12: walk.replace("and then", "and only then"), 13: "What is 12 + 34 * 5 = ? Say it.",
+        14: apples.replace("Anna", "Ben").replace("Carl", "Eve").replace("5", "8"), 15: walk.replace("5", "9"), 16: "x 1 2 3 4 5 6 7 8 9 10 y",
+        20: walk.replace("another 5", "another 6"), 21: apples.replace("does Anna", "does Ben"), 22: "12 34 5", 23: "1 2 3 4 5 9 9 9 9 10",
+        24: "On Monday he walks 5 km north. That is all.",
+    }
+    found = contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.n_changed for r in found} == {
+        (10, 1): 0, (11, 2): 0, (12, 1): 0, (13, 3): 0, (14, 2): 3, (15, 1): 1, (16, 4): 0
+    }
