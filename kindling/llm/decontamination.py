@@ -60,8 +60,11 @@ def window_hashes(words: Column, size: int) -> Column:
 
 def _both_windows(texts: DataFrame, keys: list[str], size: int) -> DataFrame:
     """``at, hash, exact`` of all windows of ``marked``: first as templates, then with the words as they are."""
-    hashes = F.concat(window_hashes(template(F.col("marked")), size), window_hashes(unmarked(F.col("marked")), size))
-    rows = texts.select(*keys, hashes.alias("hashes")).select(*keys, (F.size("hashes") / 2).cast("int").alias("n"), F.posexplode("hashes"))
+    marked = F.col("marked")
+    hashes = F.concat(window_hashes(template(marked), size), window_hashes(unmarked(marked), size))
+    n = (F.size(F.split(marked, " ")) - size + 1).alias("n")
+    # exploded where they are made: a filter for empty arrays would make them all again
+    rows = texts.select(*keys, n, F.posexplode(hashes))
     return rows.select(*keys, (F.col("pos") % F.col("n")).alias("at"), F.col("col").alias("hash"), (F.col("pos") >= F.col("n")).alias("exact"))
 
 
