@@ -26,7 +26,7 @@ NAME, UNIT = "ª", "º"
 
 def marked_words(text: Column) -> Column:
     """A text's words in lower case, capitalised words and units marked, separated by single spaces."""
-    names = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll})", NAME)
+    names = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{N}])", NAME)
     joined = F.regexp_replace(F.lower(names), r"(?<=[0-9])[.,:/](?=[0-9])", "")
     plain = F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
     return F.regexp_replace(plain, rf"(?<=[0-9] )(?=(?:{'|'.join(UNITS)})(?: |$))", UNIT)
@@ -40,7 +40,7 @@ def template(marked: Column) -> Column:
 
 def unmarked(marked: Column) -> Column:
     """The words as they are, as an array."""
-    return F.split(F.translate(marked, NAME + UNIT, ""), " ")
+    return F.split(F.replace(F.replace(marked, F.lit(NAME), F.lit("")), F.lit(UNIT), F.lit("")), " ")
 
 
 def names_in(text: Column) -> Column:
@@ -59,13 +59,13 @@ def window_hashes(words: Column, size: int) -> Column:
 
 
 def _both_windows(texts: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """``at, hash, exact`` of all windows of ``marked``: first as templates, then with the words as they are."""
+    """``at, hash, exact`` of all windows of ``marked``, as templates and with the words as they are (``exact``)."""
     marked = F.col("marked")
-    hashes = F.concat(window_hashes(template(marked), size), window_hashes(unmarked(marked), size))
-    n = (F.size(F.split(marked, " ")) - size + 1).alias("n")
     # exploded where they are made: a filter for empty arrays would make them all again
-    rows = texts.select(*keys, n, F.posexplode(hashes))
-    return rows.select(*keys, (F.col("pos") % F.col("n")).alias("at"), F.col("col").alias("hash"), (F.col("pos") >= F.col("n")).alias("exact"))
+    hashes = F.arrays_zip(window_hashes(template(marked), size), window_hashes(unmarked(marked), size))
+    rows = texts.select(*keys, F.posexplode(hashes).alias("at", "hashes")).select(*keys, "at", "hashes.*").toDF(*keys, "at", "filled", "plain")
+    rows = rows.select(*keys, "at", F.posexplode(F.array("filled", "plain")).alias("kind", "hash"))
+    return rows.select(*keys, "at", "hash", (F.col("kind") == 1).alias("exact"))
 
 
 def _short_items(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
