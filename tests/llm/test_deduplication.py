@@ -161,6 +161,27 @@ def test_every_passage_is_found_though_its_sentences_occur_apart_before(spark, l
     assert {r.n_words for r in found.values()} == {40}
 
 
+@pytest.mark.parametrize("percent", [81, 85, 90])
+def test_passages_are_found_down_to_the_least_agreement(spark, percent):
+    """Nine in ten passages of 60 random words are found, with words replaced at random places or evenly."""
+    rnd = random.Random(percent)
+
+    def words(n: int) -> list[str]:
+        return ["".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 9))) for _ in range(n)]
+
+    texts, edits = {}, 60 * (100 - percent) // 100
+    for i in range(100):
+        passage = words(60)
+        edited = list(passage)
+        for at in rnd.sample(range(60), edits) if i % 2 else [(2 * j + 1) * 30 // edits for j in range(edits)]:
+            edited[at] = words(1)[0]
+        texts[i] = " ".join(words(50) + passage + words(50))
+        texts[1000 + i] = " ".join(words(50) + edited + words(50))
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(_table(spark, texts)).collect()}
+    assert all(doc == source + 1000 for doc, source in found)
+    assert len(found) >= 90
+
+
 def test_chains_keep_the_order_of_both_texts():
     here, there = np.array([0, 10, 20, 500, 510, 30]), np.array([100, 110, 120, 610, 620, 5])
     best = chains(here, there)[0]
