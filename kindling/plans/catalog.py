@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kindling.operators.text import catalog_lines, ordered_concat, split_sections
 from kindling.session import run_folder
-from kindling.sources.files import read_whole_files
+from kindling.sources.files import read_every_file, read_whole_files
 from kindling.sources.parquet import write_parquet
 from kindling.sources.tables import read_table
 
@@ -45,6 +45,12 @@ def scan_catalog_folders(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_entries(files)
 
 
+def build_from_folders(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Split every catalog file below ``folder``, drafts such as ``_draft.py`` included, and write the entries to ``path``."""
+    files = read_every_file(spark, folder, ".py").withColumnRenamed("folder", "catalog")
+    return write_parquet(catalog_entries(files), path, mode="overwrite")
+
+
 def missed_by_scan(files: DataFrame, scanned: DataFrame, suffix: str = ".py") -> DataFrame:
     """Files of the whole-file table that a folder scan did not return, or with another text.
 

@@ -24,6 +24,7 @@ from kindling.operators.text import (
 from kindling.operators.udf import syntax_error
 from kindling.plans.catalog import catalog_entries, listings
 from kindling.plans.requests import contexts, with_entry_counts
+from kindling.sources.files import read_every_file
 from kindling.sources.tables import read_table
 
 FENCE = "```"
@@ -273,6 +274,21 @@ def test_whole_file_scan_and_folder_catalog(spark, scratch):
     assert entries == [("ads/snippets", "C", ["u", "v"], "body"), ("core/snippets", "A", ["t"], "x = 1")]
 
 
+def test_every_file_comes_back_drafts_and_empty_ones_too(spark, scratch):
+    files = {"a/_draft.py": "x = 1\r\n", "a/empty.py": "", "a/b/.hidden.py": "é", "top.py": "t", "a/notes.txt": "no", "_c/d e+%41.py": "y"}
+    for path, content in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{path}"), exist_ok=True)
+        with open(f"{scratch}/{path}", "w", encoding="utf-8", newline="") as out:
+            out.write(content)
+    expected = {path: content for path, content in files.items() if path.endswith(".py")}
+    for root, size in ((scratch, 1), (f"{scratch}/", 1 << 20), (f"file://{scratch}", 1 << 20)):
+        rows = read_every_file(spark, root, task_bytes=size).collect()
+        assert len(rows) == len(expected)
+        assert {"/".join(filter(None, (r.folder, r.file_name))): r.content for r in rows} == expected
+    os.makedirs(f"{scratch}/none")
+    assert read_every_file(spark, f"{scratch}/none").count() == 0
+
+
 def test_whole_files_are_named_alike_under_any_form_of_the_root(spark, scratch):
     from kindling.sources.files import read_whole_files
 
