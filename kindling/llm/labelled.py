@@ -77,25 +77,59 @@ def sampled_terms(
     return [np.frombuffer(t, "<i4") for t in table.column("terms").to_pylist()], table.column("label").to_numpy()
 
 
-def calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn margins into probabilities, both classes being as likely beforehand.
-
-    A logistic fit with Platt's smoothed targets and a few Newton steps.  Rows
-    of one class alone give every text its score.
+def unseen_margins(
+    learn: Callable[[list[np.ndarray], np.ndarray], Callable[[np.ndarray], float]],
+    rows: list[np.ndarray],
+    labels: np.ndarray,
+    parts: int = 3,
+) -> np.ndarray:
+    """The margin of each row by a model that ``learn`` makes without that row's part.
+
+    Every row can so serve for calibration, which matters where one class has
+    few rows.  Each part gets its share of both classes.
+    """
+    part = np.zeros(len(rows), int)
+    for k in (0, 1):
+        part[labels == k] = np.arange((labels == k).sum()) % parts
+    margins = np.zeros(len(rows))
+    for left_out in range(parts):
+        known = part != left_out
+        margin = learn([r for r, k in zip(rows, known) if k], labels[known])
+        margins[~known] = [margin(r) for r, k in zip(rows, known) if not k]
+    return margins
+
+
+def calibration(margins: np.ndarray, labels: np.ndarray, balance: float = 1.0) -> tuple[float, float]:
+    """Slope and offset that turn margins into probabilities.
+
+    With a ``balance`` of 1 both classes are taken to be as likely beforehand,
+    with 0 as likely as in ``labels``.  A logistic fit with Platt's smoothed
+    targets; Newton steps are halved until they lower the loss.  Rows of one
+    class alone give every text its score.
     """
     ones = labels == 1
     if ones.all() or not ones.any():
         return 0.0, 3.0 * (2 * int(ones.any()) - 1) if len(ones) else 0.0
     targets = np.where(ones, (ones.sum() + 1) / (ones.sum() + 2), 1 / ((~ones).sum() + 2))
-    weights = np.where(ones, 0.5 / ones.mean(), 0.5 / (~ones).mean())
+    weights = np.where(ones, 0.5 / ones.mean(), 0.5 / (~ones).mean()) ** balance
     scale = np.abs(margins).mean() or 1.0
     x = np.stack([margins / scale, np.ones(len(margins))], 1)
+
+    def loss(fit: np.ndarray) -> float:
+        z = x @ fit
+        return weights @ (np.logaddexp(0, z) - targets * z) + 5e-4 * fit @ fit
+
     fit = np.array([1.0, 0.0])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ fit, -500, 500)))
         slope = x.T @ (weights * (p - targets)) + 1e-3 * fit
-        bend = (x * (weights * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + 1e-3 * np.eye(2)
-        fit = fit - np.clip(np.linalg.solve(bend, slope), -2, 2)
+        bend = (x * (weights * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        while np.abs(step).max() > 1e-9 and loss(fit - step) > loss(fit):
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        fit = fit - step
     return float(fit[0] / scale), float(fit[1])
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from kindling.llm.grouping import id_texts
-from kindling.llm.labelled import calibration, class_counts, judged, sampled_terms, scored, training_texts
+from kindling.llm.labelled import calibration, class_counts, judged, sampled_terms, scored, training_texts, unseen_margins
 from kindling.llm.textblocks import BYTE_VALUES, span_hashes, word_spans
 from kindling.session import ship_package
 
@@ -75,8 +77,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = No
     ``docs`` has ``doc_id, text``; other columns are ignored.  ``labels`` has
     unique ids; rows with a null label are left out, and so is fold
     ``held_out`` if given.  Log-count ratios come from all other labelled texts; the
-    linear model is fitted on at most ``fit_rows`` of them, a fifth of which
-    calibrate the scores.  A null text counts as empty.  Without labels of
+    linear model is fitted on at most ``fit_rows`` of them.  Scores are calibrated
+    with models that didn't see the row in question.  A null text counts as empty.  Without labels of
     both classes every score is that of the class there is, or 0.5.
     """
     ship_package(docs.sparkSession)
@@ -85,10 +87,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = No
     counts = class_counts(training, ngram_terms, N_TERMS)
     ratios = log_count_ratios(counts)
     rows, known = sampled_terms(training, ngram_terms, fit_rows)
-    fitted = np.arange(len(rows)) % 5 > 0
-    weights = dual_coordinate_descent([r for r, f in zip(rows, fitted) if f], known[fitted], ratios) * ratios
-    margins = np.array([weights[r].sum() for r, f in zip(rows, fitted) if not f])
-    slope, offset = calibration(margins, known[~fitted])
+
+    def learned(rows: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+        return dual_coordinate_descent(rows, known, ratios) * ratios
+
+    def margin(rows: list[np.ndarray], known: np.ndarray) -> Callable[[np.ndarray], float]:
+        weights = learned(rows, known)
+        return lambda terms: weights[terms].sum()
+
+    slope, offset = calibration(unseen_margins(margin, rows, known), known)
+    weights = learned(rows, known)
     weights = (weights * slope).astype(np.float32)
 
     def score(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

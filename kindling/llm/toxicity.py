@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kindling.llm.grouping import id_texts
-from kindling.llm.labelled import calibration, class_counts, judged, sampled_terms, scored, training_texts
+from kindling.llm.labelled import calibration, class_counts, judged, sampled_terms, scored, training_texts, unseen_margins
 from kindling.llm.textblocks import FOLDED_VALUES, NO_LETTERS, span_hashes, word_spans
 from kindling.session import ship_package
 
@@ -102,8 +102,9 @@ def toxicity_scores(
     ``docs`` has ``doc_id, text``; other columns are ignored.  ``labels`` has
     unique ids; rows with a null label are left out, and so is fold
     ``held_out`` if given.  Counts over all other labelled texts pick the ``slots`` most
-    telling terms; the machine is fitted on at most ``fit_rows`` of them, a
-    fifth of which calibrate the scores.  A null text counts as empty.
+    telling terms; the machine is fitted on at most ``fit_rows`` of them.  Scores
+    are calibrated with machines that didn't see the row in question.  A null
+    text counts as empty.
     """
     ship_package(docs.sparkSession)
     docs = id_texts(docs)
@@ -111,11 +112,16 @@ def toxicity_scores(
     counts = class_counts(training, word_terms, N_TERMS)
     slot = telling_terms(counts, slots)
     rows, known = sampled_terms(training, word_terms, fit_rows, lambda terms: slotted(slot[terms], slots))
-    fitted = np.arange(len(rows)) % 5 > 0
-    machine = FactorizationMachine(2 * slots + 1, width)
-    machine.fit([r for r, f in zip(rows, fitted) if f], known[fitted], passes)
-    margins = np.array([machine.margin(r) for r, f in zip(rows, fitted) if not f])
-    slope, offset = calibration(margins, known[~fitted])
+
+    def learned(rows: list[np.ndarray], known: np.ndarray) -> FactorizationMachine:
+        machine = FactorizationMachine(2 * slots + 1, width)
+        machine.fit(rows, known, passes)
+        return machine
+
+    margins = unseen_margins(lambda *seen: learned(*seen).margin, rows, known)
+    # toxic texts are rare: taken as half of all, they would make texts without any telling term suspect
+    slope, offset = calibration(margins, known, balance=0.5)
+    machine = learned(rows, known)
 
     def score(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         terms, begins = word_terms(data, offsets)

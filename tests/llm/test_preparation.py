@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from kindling.llm.chat import escaped, format_chats, read_back, unescaped
 from kindling.llm.decontamination import contaminated
+from kindling.llm.labelled import calibration
 from kindling.llm.packing import pack_documents
 from kindling.llm.quality import document_quality, ngram_terms, quality_scores
 from kindling.llm.token_totals import ENTRY, TokenTotals, token_counts
@@ -192,3 +193,36 @@ def test_leaks_are_found_in_any_case_with_words_added_and_when_short(spark):
     assert {(r.doc_id, r.item_id): r.n_changed for r in found} == {
         (10, 1): 0, (11, 2): 0, (12, 1): 0, (13, 3): 0, (14, 2): 3, (15, 1): 1, (16, 4): 0
     }
+
+
+@pytest.mark.parametrize("balance", [0.0, 0.5, 1.0])
+def test_calibration_is_the_best_fit(balance):
+    # few rows of one class, most margins alike, one far off: steps of full length would not settle
+    margins = np.array([-3.0] * 60 + [-2.9] * 10 + [40.0, -3.0, 5.0])
+    labels = np.array([0] * 70 + [1] * 3)
+    slope, offset = calibration(margins, labels, balance)
+
+    def loss(slope: float, offset: float) -> float:
+        weights = np.where(labels == 1, 73 / 6, 73 / 140) ** balance
+        targets = np.where(labels == 1, 4 / 5, 1 / 72)
+        scale = np.abs(margins).mean()
+        z = slope * margins + offset
+        return weights @ (np.logaddexp(0, z) - targets * z) + 5e-4 * ((slope * scale) ** 2 + offset**2)
+
+    nearby = [loss(slope + a, offset + b) for a in (-0.01, 0, 0.01) for b in (-0.01, 0, 0.01)]
+    assert min(nearby) == loss(slope, offset)
+
+
+def test_few_toxic_labels_leave_plain_texts_alone(spark):
+    # made-up texts: one in eight is rude, and a third of these in words seen only once
+    rnd = random.Random(4)
+    plain = ["house", "river", "green", "walk", "paper", "cloud", "seven", "stone"]
+    rows = []
+    for i in range(240):
+        rude = i % 8 == 0
+        words = rnd.choices(plain, k=20) + ([f"blorp{i}x" if i % 24 else "".join(rnd.choices("bcdfg", k=9))] if rude else [])
+        rows.append((i, " ".join(words), int(rude)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = {r.doc_id: r.score for r in toxicity_scores(docs, docs.select("doc_id", "toxic")).collect()}
+    assert max(got[i] for i, _, toxic in rows if not toxic) < 0.3
+    assert min(got[i] for i, _, toxic in rows if toxic and i % 24) >= 0.3
