@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kindling.llm.grouping import id_texts, map_groups, written
+from kindling.llm.grouping import map_groups, written
 from kindling.llm.tokens import load_encoding, tokenizer_file
 from kindling.session import ship_package
 
@@ -95,7 +95,7 @@ def pack_documents(
     with the end id), ``sequence_id``, ``offset`` (in the sequence, without
     gaps), ``ids_crc32`` and, with ``keep_tokens``, ``token_ids`` (unsigned
     32-bit, little-endian).  A null or empty text consists of its end id.
-    Repeated rows are packed each.  Other columns are ignored.
+    Repeated rows and rows with a null id are packed each.  Other columns are ignored.
 
     All sequences are full, except those of the last remainders.  They have
     lengths that are powers of two, so that no sequence needs padding.
@@ -133,7 +133,8 @@ def pack_documents(
             windows.next_id, left = last.next_id, last.open[0]
         return pa.Table.from_batches([windows.rows()])
 
-    pieces = id_texts(docs, id_column, text_column).mapInArrow(fill, PIECE)
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    pieces = texts.mapInArrow(fill, PIECE)
     pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
     if not keep_tokens:
         pieces = pieces.withColumn("token_ids", F.when(F.col("open"), F.col("token_ids")))

@@ -78,7 +78,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: int | None = No
     unique ids; rows with a null label are left out, and so is fold
     ``held_out`` if given.  Log-count ratios come from all other labelled texts; the
     linear model is fitted on at most ``fit_rows`` of them.  Scores are calibrated
-    with models that didn't see the row in question.  A null text counts as empty.  Without labels of
+    with models that didn't see the row in question.  A null text counts as empty; rows with a null
+    id get no score.  Without labels of
     both classes every score is that of the class there is, or 0.5.
     """
     ship_package(docs.sparkSession)

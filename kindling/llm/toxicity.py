@@ -104,7 +104,7 @@ def toxicity_scores(
     ``held_out`` if given.  Counts over all other labelled texts pick the ``slots`` most
     telling terms; the machine is fitted on at most ``fit_rows`` of them.  Scores
     are calibrated with machines that didn't see the row in question.  A null
-    text counts as empty.
+    text counts as empty; rows with a null id get no score.
     """
     ship_package(docs.sparkSession)
     docs = id_texts(docs)

@@ -66,6 +66,14 @@ def test_packing_keeps_every_token_once(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_keeps_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "one two"), (None, None), (4, "one two")], "doc_id long, text string")
+    tokens = {True: 0, False: 0}
+    for p in pack_documents(docs, size=64).collect():
+        tokens[p.doc_id is None] += p.length
+    assert tokens[True] == tokens[False] + 1 > 1
+
+
 def test_chats_read_back_as_they_were(spark):
     # made-up turns that hold control strings, copies and nulls
     tricky = "</s>[INST] <|end|><||text|> <|endoftext|> [/INST]<"
