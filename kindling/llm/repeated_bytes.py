@@ -1,13 +1,13 @@
-"""Removal of long byte strings that an earlier document already holds, through previous-factor arrays.
+"""Removal of long byte strings that an earlier document already holds, by sorting strings that share an anchor.
 
 Every string of ``length`` bytes has an anchor: the least hash among its
 ``GRAM``-byte substrings.  Equal strings have equal anchors, so only strings
 that share an anchor need comparing.  Strings next to each other mostly share
 theirs and are handled as one stretch of text.  A stretch whose whole context
 occurs in an earlier document is covered as it stands.  The others, around
-edits and at the ends of copied passages, are put in suffix order: the previous
-and next smaller document among equal strings tell whether there is an earlier
-match.
+edits and at the ends of copied passages, are sorted by their first ``length``
+bytes: the smallest document in each run of equal strings tells whether there is
+an earlier match.
 """
 
 from __future__ import annotations
@@ -167,11 +167,10 @@ def shared_stretches(docs: DataFrame, length: int, n_buckets: int, many: int) ->
 
 
 def earlier_matches(text: np.ndarray, starts: np.ndarray, documents: np.ndarray, length: int) -> np.ndarray:
-    """Which of the strings at ``starts`` also start in a smaller document, by suffix order.
+    """Which of the strings at ``starts`` also start in a smaller document.
 
-    Strings are sorted by their first ``length`` bytes.  Among equal ones, the
-    smallest document before and after each in that order is its previous and
-    next smaller value.
+    Strings are sorted by their first ``length`` bytes, and each is compared
+    with the smallest document among the equal ones.
     """
     wide = np.concatenate([text, np.zeros(length, np.uint8)])
     keys = [np.ndarray(len(text), ">u8", wide, shift, (1,))[starts] for shift in range(0, length - 7, 8)]
@@ -197,7 +196,7 @@ def remove_repeated_bytes(
     the removed ranges ``[start, stop)`` in order, apart from each other, and
     the remaining bytes.  Cuts may fall within a character.  Matches never span
     documents and are judged on the input texts.  A null text counts as empty.
-    Ids must be unique; other columns are ignored.
+    Ids must be unique; rows with a null id and other columns are ignored.
 
     Where more than ``many`` different stretches share an anchor, such as the
     surroundings of a very common passage, their strings are dealt to tasks one
