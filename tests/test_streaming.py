@@ -124,6 +124,40 @@ def test_watermark_drops_only_rows_behind_the_previous_watermark(spark, scratch)
     ]
 
 
+@pytest.mark.parametrize("max_files", [1, 3, 100])
+def test_lateness_is_judged_file_by_file_however_the_stream_is_cut(spark, scratch, max_files):
+    rnd = random.Random(5)
+    batches = [[("x", rnd.choice([None, _at(12 + n // 3, rnd.randint(0, 59))])) for _ in range(6)] for n in range(14)]
+    batches[4] = [("x", None)]
+    for i, batch in enumerate(batches):
+        _land_lines(f"{scratch}/in", i, batch)
+    step, delay = dt.timedelta(minutes=5), dt.timedelta(minutes=10)
+    kept, late, marks = Counter(), [], []
+    for batch in batches:
+        for at in (t for _, t in batch if t):
+            end = at - dt.timedelta(minutes=at.minute % 5) + step
+            if len(marks) > 1 and end <= marks[-2]:
+                late.append((_naive(at), _naive(end)))
+            else:
+                kept[_naive(end)] += 1
+        marks.append(max([t - delay for _, t in batch if t] + marks[-1:]))
+    counts = line_streams.windowed_counts(spark, f"{scratch}/in", f"{scratch}/w", f"{scratch}/wc", max_files=max_files)
+    got = {r.window_end: r["count"] for r in counts.collect()}
+    assert got == {end: n for end, n in kept.items() if end <= _naive(marks[-1])} and counts.count() == len(got)
+    rows = line_streams.late_rows(spark, f"{scratch}/in", f"{scratch}/l", f"{scratch}/lc", max_files=max_files).collect()
+    assert late and sorted((_naive(r.event_time), _naive(r.window_end)) for r in rows) == sorted(late)
+
+
+def test_many_files_share_a_micro_batch(spark, scratch):
+    for i in range(5):
+        _land_lines(f"{scratch}/in", i, [("a b a", _at(12, i))])
+    line_streams.batch_counts(spark, f"{scratch}/in", f"{scratch}/b", f"{scratch}/bc")
+    line_streams.late_rows(spark, f"{scratch}/in", f"{scratch}/l", f"{scratch}/lc")
+    line_streams.windowed_counts(spark, f"{scratch}/in", f"{scratch}/w", f"{scratch}/wc")
+    for progress in ("bc", "lc", "wc/lines", "wc/windows"):
+        assert len([f for f in os.listdir(f"{scratch}/{progress}/commits") if f.isdigit()]) <= 2
+
+
 def test_restart_neither_loses_nor_repeats_windows(spark, scratch):
     watch, sink, ckpt = f"{scratch}/in", f"{scratch}/w", f"{scratch}/wc"
     for i, batch in enumerate(LATE_BATCHES[:2]):
