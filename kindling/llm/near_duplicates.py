@@ -31,7 +31,7 @@ from kindling.llm.textblocks import (
 )
 from kindling.session import ship_package
 
-#: Shingles that a bucket's sets may hold together; buckets beyond it are split by a second chunk.
+#: Shingles that a bucket's sets may hold together; larger buckets are compared in parts.
 BUCKET_SHINGLES = 4_000_000
 #: Cells of the matrices in which a bucket's sets are compared.
 CELLS = 8_000_000
@@ -177,12 +177,13 @@ def near_duplicates(
     # buckets with the same members need only one comparison
     buckets = sized.groupBy("n", "held", "members").agg(F.min("key").alias("key"))
     filed = written(filed.join(buckets, "key").select("key", "doc_id", "held"))
-    large = filed.where(F.col("held") > BUCKET_SHINGLES).select("key", "doc_id")
-    split = (
-        large.join(classes.select("doc_id", F.explode("keys").alias("other")), "doc_id")
-        .where("key <> other")
-        .select(F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "doc_id")
-        .distinct()
+    # every two parts of a large bucket meet, so all of its pairs do
+    parts = F.ceil(2 * F.col("held") / BUCKET_SHINGLES).cast("int")
+    dealt = filed.where(F.col("held") > BUCKET_SHINGLES).select(
+        "key", "doc_id", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")
+    )
+    split = dealt.where("part <> other").select(
+        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("key"), "doc_id"
     )
     filed = filed.where(F.col("held") <= BUCKET_SHINGLES).select("key", "doc_id").unionByName(split)
 

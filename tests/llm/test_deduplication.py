@@ -199,3 +199,21 @@ def test_unrelated_long_texts_share_no_bucket(spark):
     signed = signatures(spark.createDataFrame(texts, "doc_id long, text string"), 5, 64, 12, 15).collect()
     keys = [set(r["keys"]) for r in signed]
     assert not any(a & b for i, a in enumerate(keys) for b in keys[:i])
+
+
+def test_large_buckets_lose_no_link(spark, monkeypatch):
+    words = [f"w{n}" for n in range(120)]
+    docs = spark.createDataFrame(
+        [(g * 100 + i, " ".join([f"g{g}", *words[g * 20 :], *[f"end{i}x{j}" for j in range(3)]])) for g in range(3) for i in range(12)],
+        "doc_id long, text string",
+    )
+
+    def groups():
+        # one key per document, so two documents share no other
+        found = near_duplicates(docs, n_hashes=1, n_chunks=1, max_distance=0)
+        return {r.doc_id: r.component_id for r in found.collect()}
+
+    whole = groups()
+    assert len(set(whole.values())) < 12
+    monkeypatch.setattr("kindling.llm.near_duplicates.BUCKET_SHINGLES", 500)
+    assert groups() == whole
