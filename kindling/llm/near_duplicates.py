@@ -34,7 +34,7 @@ from kindling.session import ship_package
 #: Shingles that a bucket's sets may hold together; larger buckets are compared in parts.
 BUCKET_SHINGLES = 4_000_000
 #: Cells of the matrices in which a bucket's sets are compared.
-CELLS = 8_000_000
+CELLS = 2_000_000
 
 
 def chunk_variants(n_symbols: int, n_chunks: int, max_distance: int) -> list[np.ndarray]:

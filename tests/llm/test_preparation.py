@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,7 @@ from kindling.llm.token_totals import ENTRY, TokenTotals, token_counts
 from kindling.llm.tokens import load_encoding, tokenizer_file
 from kindling.llm.toxicity import document_toxicity, toxicity_scores
 from kindling.llm.vector_search import ImpactIndex, exact_top_k, scaled_vectors
-from kindling.session import run_folder
+from kindling.session import run_folder, ship_package
 
 ODD_TEXTS = [None, "", " ", "a  b\n\n c", "it's <|endoftext|> é x", "  wide", "word " * 3000]
 
@@ -248,3 +249,10 @@ def test_few_toxic_labels_leave_plain_texts_alone(spark):
     got = {r.doc_id: r.score for r in toxicity_scores(docs, docs.select("doc_id", "toxic")).collect()}
     assert max(got[i] for i, _, toxic in rows if not toxic) < 0.3
     assert min(got[i] for i, _, toxic in rows if toxic and i % 24) >= 0.3
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    ship_package(spark)
+    texts = spark.range(0, 32, 1, 1).select(F.repeat(F.lit("a"), 1 << 20).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) < 8 << 20
