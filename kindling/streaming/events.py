@@ -180,6 +180,32 @@ def code_assembly(
 DELIVERY_SCHEMA = "request_id long, seq long, delivered_at timestamp"
 
 
+def _delivered_in_time(chunks: DataFrame, delivered: DataFrame, within: str) -> DataFrame:
+    """Chunks with each of their deliveries that comes at most ``within`` after the emission."""
+    delivered = delivered.toDF("_request", "_seq", "ingested_at").withWatermark("ingested_at", within)
+    same = (F.col("request_id") == F.col("_request")) & (F.col("seq") == F.col("_seq"))
+    latest = F.col("emitted_at") + F.expr(f"INTERVAL {within}")
+    in_time = (F.col("ingested_at") >= F.col("emitted_at")) & (F.col("ingested_at") <= latest)
+    return chunks.withWatermark("emitted_at", within).join(delivered, same & in_time).drop("_request", "_seq")
+
+
+def _first_deliveries(chunks: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Chunks with their first delivery so far, again whenever an earlier one or a copy comes in.
+
+    Both streams are joined by grouping them together: a join would keep every
+    copy and every delivery, and for each of them several entries of state.
+    """
+    nothing = F.lit(None).cast("timestamp")
+    sides = chunks.select("*", nothing.alias("ingested_at"), F.lit(True).alias("emitted"), F.lit(False).alias("arrived")).unionByName(
+        delivered.select("*", nothing.alias("emitted_at"), F.lit(False).alias("emitted"), F.lit(True).alias("arrived"))
+    )
+    joined = sides.where("request_id is not null and seq is not null").groupBy("request_id", "seq").agg(
+        F.min("emitted_at").alias("emitted_at"), F.min("ingested_at").alias("ingested_at"),
+        F.bool_or("emitted").alias("emitted"), F.bool_or("arrived").alias("arrived"),
+    )
+    return joined.where("emitted and arrived").drop("emitted", "arrived")
+
+
 def event_latency(
     spark: SparkSession, events: str, deliveries: str, sink: str, checkpoint: str, max_files: int | None = None,
     partitions: int | None = None, delivered_within: str | None = None,
@@ -191,19 +217,19 @@ def event_latency(
     any batch and order.  The last chunk is the delivered one with the highest
     ``seq``; later deliveries of it change nothing.
 
-    Without ``delivered_within`` both sides wait for each other for good.
+    Without ``delivered_within`` both sides wait for each other for good, in
+    one row of state per event, however often it is delivered.
     Where every delivery comes within some time (such as ``"2 hours"``) of the
     emission, and files land about in the order of their times, passing it lets
     the join forget rows that can't match any more; later ones are then left out.
     """
     chunks = decode_events(table_files(spark, events, EVENT_SCHEMA, max_files)).where(F.col("kind") == "code")
     chunks = chunks.select("request_id", "seq", "emitted_at")
-    delivered = table_files(spark, deliveries, DELIVERY_SCHEMA, max_files).toDF("_request", "_seq", "ingested_at")
-    same = (F.col("request_id") == F.col("_request")) & (F.col("seq") == F.col("_seq"))
+    delivered = table_files(spark, deliveries, DELIVERY_SCHEMA, max_files).withColumnRenamed("delivered_at", "ingested_at")
     if delivered_within:
-        chunks, delivered = chunks.withWatermark("emitted_at", delivered_within), delivered.withWatermark("ingested_at", delivered_within)
-        latest = F.col("emitted_at") + F.expr(f"INTERVAL {delivered_within}")
-        same = same & (F.col("ingested_at") >= F.col("emitted_at")) & (F.col("ingested_at") <= latest)
+        found = _delivered_in_time(chunks, delivered, delivered_within)
+    else:
+        found = _first_deliveries(chunks, delivered)
     order = [F.col("seq"), -F.unix_micros("ingested_at")]
     table = UpsertedTable(sink, "request_id long, seq long, emitted_at timestamp, ingested_at timestamp", ["request_id"], order)
 
@@ -211,7 +237,7 @@ def event_latency(
         last = F.max_by(F.struct("seq", "emitted_at", "ingested_at"), F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)]))
         table.write(batch.groupBy("request_id").agg(last.alias("last")).select("request_id", "last.*"), batch_id)
 
-    found = chunks.join(delivered, same).drop("_request", "_seq")
-    run_available(spark, found.writeStream.outputMode("append").foreachBatch(upsert), checkpoint, partitions)
+    writer = found.writeStream.outputMode("append" if delivered_within else "update").foreachBatch(upsert)
+    run_available(spark, writer, checkpoint, partitions, state_on_disk=True)
     micros = F.unix_micros("ingested_at") - F.unix_micros("emitted_at")
     return table.read(spark).withColumn("seconds", micros / 1_000_000)

@@ -306,6 +306,20 @@ def test_latency_is_the_same_however_the_streams_are_cut(spark, scratch, events,
     ]
 
 
+def test_latency_keeps_one_row_of_state_per_event(spark, scratch):
+    # made-up event log rows for the test: every event is logged twice and delivered five times
+    log = [(r, s, "code:x") for r in range(4) for s in range(3)]
+    for n in range(2):
+        _land_events(f"{scratch}/events", n, log)
+    for n in range(5):
+        _land_deliveries(f"{scratch}/deliveries", n, [(r, s, _at(12, 9 - n)) for r, s, _ in log])
+    got = event_streams.event_latency(
+        spark, f"{scratch}/events", f"{scratch}/deliveries", f"{scratch}/l", f"{scratch}/lc", max_files=1, partitions=2
+    )
+    assert sorted((r.request_id, r.seq, _naive(r.ingested_at)) for r in got.collect()) == [(r, 2, _naive(_at(12, 5))) for r in range(4)]
+    assert spark.read.format("statestore").load(f"{scratch}/lc").count() == len(log)
+
+
 def test_state_shrinks_when_requests_fall_silent_and_late_chunks_still_land(spark, scratch):
     # made-up event log rows for the test
     watch, sink, ckpt = f"{scratch}/in", f"{scratch}/c", f"{scratch}/cc"
