@@ -97,11 +97,18 @@ def kind_window_counts(
 
 # What a batch brings for a request: its answer so far, or its new chunks alone if earlier ones are only stored.
 ASSEMBLY_OUTPUT = "request_id long, stored boolean, response string, seqs array<long>, chunks array<string>"
-ASSEMBLY_STATE = "stored boolean, seqs array<long>, chunks array<string>"
+# The state of a group of requests: the chunks of those being answered, each with its request, the time of
+# each such request's last chunk, and the requests whose chunks are only stored.
+ASSEMBLY_STATE = (
+    "owners array<long>, seqs array<long>, chunks array<string>, active array<long>, seen array<long>, stored array<long>"
+)
+#: Groups that requests are dealt to.  Each call to Python takes some milliseconds, so it serves a whole group.
+#: Saved progress depends on this number.
+REQUEST_GROUPS = 4096
 
 
 def _merge_chunks(silence: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Add a request's new chunks to its state and emit the answer reassembled so far.
+    """Add new chunks to the state of a group of requests and emit the answers reassembled so far.
 
     Chunks are kept by ``seq``: a chunk delivered twice is stored once and a
     late chunk lands in its place.  A request without new chunks for
@@ -110,22 +117,36 @@ def _merge_chunks(silence: int) -> Callable[[tuple, Iterator[pd.DataFrame], Grou
     """
 
     def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.update((True, [], []))
-            return
-        stored, seqs, texts = state.get if state.exists else (False, [], [])
-        new: dict[int, str] = {}
-        for batch in batches:
-            new |= dict(zip(map(int, batch["seq"]), batch["payload"]))
-        answer = None
-        if not stored:
-            chunks = dict(zip(seqs, texts)) | new
-            ordered = sorted(chunks)
-            state.update((False, ordered, [chunks[s] for s in ordered]))
-            state.setTimeoutDuration(silence)
-            answer = "".join(chunks[s] for s in ordered)
-        row = {"request_id": key[0], "stored": stored, "response": answer, "seqs": list(new), "chunks": list(new.values())}
-        yield pd.DataFrame([row])
+        now = state.getCurrentProcessingTimeMs()
+        owners, seqs, texts, active, seen, stored = state.get if state.exists else ([], [], [], [], [], [])
+        new: dict[int | None, dict[int, str]] = {}
+        if not state.hasTimedOut:
+            for batch in batches:
+                # requests without an id have a group of their own
+                ids = batch["request_id"].tolist() if key[0] is not None else [None] * len(batch)
+                for request, seq, text in zip(ids, batch["seq"].astype("int64").tolist(), batch["payload"]):
+                    new.setdefault(request, {})[seq] = text
+        gone = set(stored)
+        last = dict(zip(active, seen)) | {request: now for request in new if request not in gone}
+        silent = {request for request, at in last.items() if at + silence <= now and request not in new}
+        held: dict[int | None, dict[int, str]] = {request: {} for request in last if request not in silent}
+        for request, seq, text in zip(owners, seqs, texts):
+            if request in held:
+                held[request][seq] = text
+        rows = []
+        for request, chunks in new.items():
+            answer = None
+            if request in held:
+                held[request] |= chunks
+                answer = "".join(text for _, text in sorted(held[request].items()))
+            rows.append((request, answer is None, answer, list(chunks), list(chunks.values())))
+        kept = [(request, seq, text) for request, chunks in held.items() for seq, text in chunks.items()]
+        owners, seqs, texts = map(list, zip(*kept)) if kept else ([], [], [])
+        state.update((owners, seqs, texts, list(held), [last[request] for request in held], [*stored, *silent]))
+        if held:
+            state.setTimeoutDuration(max(1, min(last[request] for request in held) + silence - now))
+        if rows:
+            yield pd.DataFrame(rows, columns=["request_id", "stored", "response", "seqs", "chunks"])
 
     return merge
 
@@ -136,7 +157,7 @@ def code_assembly(
 ) -> DataFrame:
     """Keep each request's extracted code current while its chunks stream in.
 
-    Per-request state merges the chunks of requests that are being answered.
+    State merges the chunks of requests that are being answered, a group of requests at a time.
     All chunks are stored in a table too.  After ``silence`` seconds without new
     chunks, a request's state shrinks to a mark.  If a chunk arrives for it
     later, its answer is put together from the table, so the chunk still lands
@@ -148,7 +169,8 @@ def code_assembly(
         .where(F.col("kind") == "code")
         .select("request_id", "seq", "payload")
     )
-    answers = chunks.groupBy("request_id").applyInPandasWithState(
+    group = F.when(F.col("request_id").isNotNull(), F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_GROUPS)))
+    answers = chunks.withColumn("group", group).groupBy("group").applyInPandasWithState(
         _merge_chunks(int(1000 * silence)), ASSEMBLY_OUTPUT, ASSEMBLY_STATE, "update", GroupStateTimeout.ProcessingTimeTimeout
     )
     table = UpsertedTable(f"{sink}/code", "request_id long, has_block boolean, code string", ["request_id"])
@@ -172,7 +194,7 @@ def code_assembly(
             batch.unpersist()
 
     writer = answers.writeStream.outputMode("update").foreachBatch(upsert)
-    run_available(spark, writer, checkpoint, partitions, data_only=True)
+    run_available(spark, writer, checkpoint, partitions, data_only=True, state_on_disk=True)
     return table.read(spark)
 
 

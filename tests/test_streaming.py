@@ -320,6 +320,22 @@ def test_latency_keeps_one_row_of_state_per_event(spark, scratch):
     assert spark.read.format("statestore").load(f"{scratch}/lc").count() == len(log)
 
 
+def test_requests_share_calls_and_state_and_keep_their_own_chunks(spark, scratch, monkeypatch):
+    # made-up event log rows for the test; requests fall silent between the runs, and some come back
+    monkeypatch.setattr(event_streams, "REQUEST_GROUPS", 3)
+    watch, first = f"{scratch}/in", 2**60 + 1
+    expected: dict[int, dict[int, str]] = {}
+    for n, (requests, seqs) in enumerate([(range(40), [0, 4]), (range(30, 60), [2]), (range(0, 60, 7), [1, 4]), (range(50, 70), [3])]):
+        rows = [(first + r, s, f"code:{r}.{s};") for r in requests for s in seqs]
+        for r, s, text in rows:
+            expected.setdefault(r, {})[s] = text[5:]
+        _land_events(watch, n, rows)
+        got = event_streams.code_assembly(spark, watch, f"{scratch}/c", f"{scratch}/cc", max_files=1, partitions=2, silence=0.001 if n % 2 else 600)
+        assert {r.request_id: r.code for r in got.collect()} == {r: "".join(c[s] for s in sorted(c)) for r, c in expected.items()}
+        time.sleep(0.1)
+    assert spark.read.format("statestore").load(f"{scratch}/cc").count() == 3
+
+
 def test_state_shrinks_when_requests_fall_silent_and_late_chunks_still_land(spark, scratch):
     # made-up event log rows for the test
     watch, sink, ckpt = f"{scratch}/in", f"{scratch}/c", f"{scratch}/cc"
