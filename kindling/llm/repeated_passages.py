@@ -1,9 +1,9 @@
 """Passages that documents share up to small edits, found by chaining seeds and aligning the chains.
 
 Seeds are hashes of a few words in a row.  The hash alone decides whether a seed
-is kept, so edits beside it don't matter.  A seed that occurs in several documents is matched with its first
-occurrence only, so the matches grow with the text and not with the square of a
-passage's copies.  The first occurrence of a few words may be part of another
+is kept, so edits beside it don't matter.  A seed that occurs in several documents is matched with the first of
+them and with the last one before its own, so the matches grow with the text and not with the square of a
+passage's copies.  Both may hold the few words as part of another
 passage, so every window as long as the shortest passage is matched with its
 own first occurrence too.  The matches between two documents that lie in the
 same order in both are chained, at a cost for gaps.  Words between and beside
@@ -229,10 +229,27 @@ def _earlier(keys: np.ndarray, ids: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.unique(row[later] * len(ids) + source[later])
 
 
+def _previous(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Pairs ``row * len(ids) + source``: rows whose key a row with a smaller id has too, with the last such id's first row.
+
+    ``ids`` are sorted.
+    """
+    order = np.argsort(keys, kind="stable")
+    keys, held_by = keys[order], ids[order]
+    new_key = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    new = new_key | np.append(True, held_by[1:] != held_by[:-1])[: len(keys)]
+    first = np.flatnonzero(new)
+    size = np.diff(np.append(first, len(keys)))
+    later = np.repeat(~new_key[first], size)
+    source = np.repeat(order[np.append(0, first[:-1])[: len(first)]], size)
+    return order[later] * len(ids) + source[later]
+
+
 def matched_seeds(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, source_id, here, there, whole``: seeds of documents that also occur in one with a smaller id.
 
-    ``whole`` tells that a window of ``size`` words around the seed occurs there.
+    The documents are the first that holds the seed, the last one before ``doc_id`` and those that ``whole`` is
+    about: it tells that a window of ``size`` words around the seed occurs there.
     """
     n_buckets = bucket_count(docs, bytes_each=16 << 20)
     kinds = {"seeds": "<u4", "ids": "<i8", "at": "<u4", "counts": "<u4", "windows": "<u4"}
@@ -277,7 +294,9 @@ def matched_seeds(docs: DataFrame, size: int) -> DataFrame:
         by_row = np.argsort(row, kind="stable")
         seeds, ids, at, row, windows = seeds[order], ids[order], at[order].astype(np.int64), row[by_row], windows[by_row]
         whole = _earlier(seeds[row].astype(np.uint64) << np.uint64(32) | windows, ids, row)
-        pairs = np.union1d(whole, _earlier(seeds, ids, np.arange(len(ids))))
+        previous = _previous(seeds, ids)
+        previous = previous[~np.isin(previous // len(ids), whole // len(ids))]
+        pairs = np.union1d(np.union1d(whole, _earlier(seeds, ids, np.arange(len(ids)))), previous)
         later, source = np.divmod(pairs, len(ids))
         columns = {"doc_id": ids[later], "source_id": ids[source], "here": at[later], "there": at[source]}
         return pa.table(columns | {"whole": np.isin(pairs, whole, assume_unique=True)})
@@ -295,8 +314,9 @@ def repeated_passages(
     n_words`` per passage: byte ranges in the UTF-8 texts of both documents,
     and the number of agreeing words, of which there are at least ``min_words``.
     They make up at least ``percent`` of the passage.  Passages without edits are
-    always found; of those with 80 to 90 % agreement, a few in a hundred are missed.  The first occurrence of a passage is never listed.  Null, empty and short texts have no passages.  Ids
-    must be unique; rows with a null id and other columns are ignored.
+    always found; of those with 80 to 90 % agreement, a few in a hundred are missed, and more where documents between
+    the two hold the same phrases.  The first occurrence of a passage is never listed.  Null, empty and short texts
+    have no passages.  Ids must be unique; rows with a null id and other columns are ignored.
     """
     ship_package(docs.sparkSession)
     docs = id_texts(docs, id_column, text_column)

@@ -182,6 +182,27 @@ def test_passages_are_found_down_to_the_least_agreement(spark, percent):
     assert len(found) >= 90
 
 
+def test_edited_passages_are_found_though_their_sentences_occur_apart_before(spark):
+    rnd = random.Random(82)
+
+    def words(n: int) -> list[str]:
+        return ["".join(rnd.choices("abcdefghijklmnop", k=rnd.randint(2, 9))) for _ in range(n)]
+
+    texts = {}
+    for i in range(100):
+        passage = words(60)
+        edited = list(passage)
+        for at in rnd.sample(range(60), 10):
+            edited[at] = words(1)[0]
+        for k in range(6):
+            texts[10 * i + k] = " ".join(words(40) + passage[10 * k : 10 * k + 10] + words(40))
+        texts[10_000 + i] = " ".join(words(50) + passage + words(50))
+        texts[20_000 + i] = " ".join(words(50) + edited + words(50))
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(_table(spark, texts)).collect()}
+    assert all(doc == source + 10_000 for doc, source in found)
+    assert len(found) >= 90
+
+
 def test_chains_keep_the_order_of_both_texts():
     here, there = np.array([0, 10, 20, 500, 510, 30]), np.array([100, 110, 120, 610, 620, 5])
     best = chains(here, there)[0]
